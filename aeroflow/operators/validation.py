@@ -108,13 +108,26 @@ def route_events(df: DataFrame) -> DataFrame:
                                                F.col("fields_ok"), F.col("ranges_ok")))
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pin the columns computed so far so later filters read them instead of recomputing them.
+
+    Catalyst pushes a filter below projections by substituting the projected
+    expressions into the predicate; over a chain of JSON parsing steps that
+    copies the parse into the predicate many times.  Re-emitting the row
+    through a one-element generator keeps the row as it is but gives the
+    optimizer nothing to substitute, so each record is parsed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def judge_payloads(df: DataFrame) -> DataFrame:
     """Parse, check and route records that already carry ``payload_text``."""
     return (df.transform(parse_payloads)
               .transform(extract_fields)
               .transform(check_required_fields)
               .transform(check_numeric_ranges)
-              .transform(route_events))
+              .transform(route_events)
+              .transform(evaluate_once))
 
 
 def judge_records(items: DataFrame) -> DataFrame:
@@ -138,34 +151,25 @@ def quarantine_lines(judged: DataFrame, keep: Sequence[str] = ("batch_id", "item
             .select(*keep, F.to_json(F.col("payload")).alias("value")))
 
 
-def _item_outcome(item: Column) -> Column:
-    """Outcome of one ``records`` item, for use inside array functions."""
-    text = P.utf8_text(P.base64_bytes(item["kinesis"]["data"]))
-    payload = P.single_value(P.wrap_for_parse(text))
-    kind = P.json_kind(payload)
-    fields_ok = F.lit(True)
-    for f in S.REQUIRED_EVENT_FIELDS:
-        fields_ok = fields_ok & P.is_present(P.field_variant(payload, f))
-    n = {m: P.variant_number(P.field_variant(payload, m)) for m in S.MEASURE_FIELDS}
-    lo, hi = DELAY_BOUNDS
-    ranges_ok = F.coalesce(
-        n["distance"].isNotNull() & n["depdelay"].isNotNull() & n["arrdelay"].isNotNull()
-        & ~(n["distance"] <= F.lit(0.0)) & n["depdelay"].between(lo, hi) & n["arrdelay"].between(lo, hi),
-        F.lit(False))
-    return outcome_of(kind, payload, F.coalesce(fields_ok, F.lit(False)), ranges_ok)
-
-
 def batch_counts(deliveries: DataFrame, keep: Sequence[str] = ("batch_id",)) -> DataFrame:
-    """Processed, bad_dq and failed counts per delivery row, computed inside the row.
+    """Processed, bad_dq and failed counts per delivery row.
 
-    No shuffle: each delivery's outcomes are counted from its own array, so a
-    delivery received twice gives two identical rows and an empty delivery
-    gives zeros.
+    Each delivery row is tagged before its records are unnested, so a
+    delivery received twice gives two identical rows; deliveries without
+    records give zeros.  The records of one delivery sit in one partition,
+    so the partial aggregate already reduces them to one row per delivery
+    before the shuffle.
     """
-    outcomes = F.transform(F.coalesce(F.col("records"), F.array()), _item_outcome)
+    tagged = deliveries.withColumn("_delivery", F.monotonically_increasing_id())
+    judged = judge_records(unnest_records(tagged, keep=(*keep, "_delivery")))
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(outcomes, lambda o: o == F.lit(kind))).cast("bigint")
-
-    return deliveries.select(*keep, count(S.PROCESSED).alias("processed"),
-                             count(S.BAD_DQ).alias("bad_dq"), count(S.FAILED).alias("failed"))
+        return F.count_if(F.col("outcome") == F.lit(kind)).alias(kind)
+
+    counts = (judged.groupBy("_delivery", *keep)
+              .agg(count(S.PROCESSED), count(S.BAD_DQ), count(S.FAILED))
+              .drop("_delivery"))
+    zero = F.lit(0).cast("bigint")
+    empty = (tagged.filter(F.size(F.coalesce(F.col("records"), F.array())) == 0)
+             .select(*keep, zero.alias(S.PROCESSED), zero.alias(S.BAD_DQ), zero.alias(S.FAILED)))
+    return counts.unionByName(empty)

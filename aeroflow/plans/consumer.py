@@ -83,7 +83,7 @@ def event_records_exactly_once_of(batches: DataFrame) -> DataFrame:
     return outcomes_of(exactly_once_records(batches))
 
 
-def typed_events_of(judged: DataFrame) -> DataFrame:
+def typed_events_of(judged: DataFrame, dedupe: bool = True) -> DataFrame:
     """Processed records as a typed table, one row per sequence number."""
     def clean_text(f: str):
         return F.upper(F.regexp_replace(P.variant_text(F.col(f"f_{f}")), r"(?U)^\s+|\s+$", ""))
@@ -102,7 +102,7 @@ def typed_events_of(judged: DataFrame) -> DataFrame:
                      F.col("n_depdelay").alias("depdelay"), F.col("n_arrdelay").alias("arrdelay"),
                      F.col("n_distance").alias("distance"),
                      flag("cancelled").alias("cancelled"), flag("diverted").alias("diverted")))
-    return typed.dropDuplicates(["sequence_number"])
+    return typed.dropDuplicates(["sequence_number"]) if dedupe else typed
 
 
 def bad_event_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
