@@ -260,3 +260,129 @@ def rolling_7day_delay_rate(spark: SparkSession, data_dir: str, days: int = 7) -
     return (daily.select("origin", "flightdate", F.sum("_n").over(w).alias("flights_7d"),
                          F.sum("_d").over(w).alias("delayed_7d"))
             .withColumn("rate_7d", F.col("delayed_7d") / F.col("flights_7d")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _over_processed(select: str) -> str:
+    from aeroflow.plans.batch import PROCESSED_FLIGHTS_SQL
+
+    return f"WITH u AS ({PROCESSED_FLIGHTS_SQL})\n{select}"
+
+
+# Late share and mean arrival delay per carrier and month.
+DELAY_RATE_BY_CARRIER_MONTH_SQL = _over_processed("""
+SELECT uniquecarrier, year, month, count(*) AS flights, CAST(count(*) FILTER (WHERE isdelayed) AS BIGINT) AS delayed,
+       CAST(count(*) FILTER (WHERE isdelayed) AS DOUBLE) / count(*) AS delay_rate, avg(arrdelay) AS avg_arrdelay
+FROM u GROUP BY ALL""")
+
+# Per-route flights, mean delays, worst total delay, cancellations and diversions.
+ROUTE_DELAY_SUMMARY_SQL = _over_processed("""
+SELECT origin, dest, count(*) AS flights, avg(arrdelay) AS avg_arrdelay, avg(depdelay) AS avg_depdelay,
+       max(totaldelay) AS max_totaldelay, CAST(count(*) FILTER (WHERE cancelled) AS BIGINT) AS cancelled,
+       CAST(count(*) FILTER (WHERE diverted) AS BIGINT) AS diverted
+FROM u GROUP BY ALL""")
+
+# On-time flights per calendar day.
+DAILY_ON_TIME_PERFORMANCE_SQL = _over_processed("""
+SELECT flightdate, count(*) AS flights, CAST(count(*) FILTER (WHERE NOT isdelayed) AS BIGINT) AS on_time,
+       CAST(count(*) FILTER (WHERE NOT isdelayed) AS DOUBLE) / count(*) AS on_time_rate
+FROM u WHERE flightdate IS NOT NULL GROUP BY ALL""")
+
+# Departure delay by origin and scheduled hour.
+DEPARTURE_HOUR_PROFILE_SQL = _over_processed("""
+SELECT origin, CAST(hour(dep_scheduled_ts) AS INTEGER) AS hour, count(*) AS flights,
+       avg(depdelay) AS avg_depdelay, CAST(count(*) FILTER (WHERE isdelayed) AS BIGINT) AS delayed
+FROM u WHERE dep_scheduled_ts IS NOT NULL GROUP BY ALL""")
+
+# Delay minutes by cause per carrier.
+DELAY_CAUSE_BREAKDOWN_SQL = _over_processed("""
+SELECT uniquecarrier, CAST(sum(carrierdelay) AS BIGINT) AS carrier_minutes,
+       CAST(sum(weatherdelay) AS BIGINT) AS weather_minutes, CAST(sum(nasdelay) AS BIGINT) AS nas_minutes,
+       CAST(sum(securitydelay) AS BIGINT) AS security_minutes,
+       CAST(sum(lateaircraftdelay) AS BIGINT) AS late_aircraft_minutes,
+       CAST(sum(arrdelay) AS BIGINT) AS arrdelay_minutes
+FROM u GROUP BY ALL""")
+
+# Cancelled flights per month and code, next to all flights of the month.
+CANCELLATION_SUMMARY_SQL = _over_processed("""
+SELECT c.year, c.month, c.cancellationcode, c.cancelled, m.flights
+FROM (SELECT year, month, cancellationcode, count(*) AS cancelled FROM u WHERE cancelled GROUP BY ALL) c
+JOIN (SELECT year, month, count(*) AS flights FROM u GROUP BY ALL) m
+  ON c.year IS NOT DISTINCT FROM m.year AND c.month IS NOT DISTINCT FROM m.month""")
+
+# Departures, late arrivals, mean taxi-out and destinations per origin.
+AIRPORT_DEPARTURE_SUMMARY_SQL = _over_processed("""
+SELECT origin, count(*) AS departures, CAST(count(*) FILTER (WHERE isdelayed) AS BIGINT) AS delayed,
+       avg(taxiout) AS avg_taxiout, count(DISTINCT dest) AS destinations
+FROM u GROUP BY ALL""")
+
+# The ten routes with the most arrival delay minutes.
+TOP_DELAYED_ROUTES_SQL = _over_processed("""
+SELECT CAST(row_number() OVER (ORDER BY arr_minutes DESC, origin, dest) AS INTEGER) AS rank,
+       origin, dest, arr_minutes, flights
+FROM (SELECT origin, dest, CAST(sum(arrdelay) AS BIGINT) AS arr_minutes, count(*) AS flights
+      FROM u WHERE origin IS NOT NULL AND dest IS NOT NULL GROUP BY ALL)
+ORDER BY arr_minutes DESC, origin, dest LIMIT 10""")
+
+# Flights ranked up to 3 by total delay per day, ties included.
+WORST_FLIGHTS_PER_DAY_SQL = _over_processed("""
+SELECT flightdate, CAST(rank AS INTEGER) AS rank, flightnum, origin, dest, uniquecarrier, totaldelay
+FROM (SELECT *, rank() OVER (PARTITION BY flightdate ORDER BY totaldelay DESC) AS rank
+      FROM u WHERE flightdate IS NOT NULL)
+WHERE rank <= 3""")
+
+# Carrier scorecard with carrier names.
+CARRIER_SCORECARD_SQL = _over_processed("""
+SELECT s.uniquecarrier, c.description, s.flights, s.delay_rate, s.avg_totaldelay
+FROM (SELECT uniquecarrier, count(*) AS flights, CAST(count(*) FILTER (WHERE isdelayed) AS DOUBLE) / count(*) AS delay_rate,
+             avg(totaldelay) AS avg_totaldelay FROM u GROUP BY ALL) s
+LEFT JOIN carriers c ON s.uniquecarrier = c.code""")
+
+# Late share by origin airport state.
+DELAY_BY_ORIGIN_STATE_SQL = _over_processed("""
+SELECT a.state, count(*) AS flights, CAST(count(*) FILTER (WHERE isdelayed) AS BIGINT) AS delayed,
+       avg(arrdelay) AS avg_arrdelay
+FROM u LEFT JOIN airports a ON u.origin = a.iata GROUP BY ALL""")
+
+# Exact nearest-rank arrival-delay percentiles per carrier.
+DELAY_PERCENTILES_EXACT_SQL = _over_processed("""
+SELECT uniquecarrier, count(*) AS flights,
+       CAST(quantile_disc(arrdelay, 0.5) AS INTEGER) AS p50,
+       CAST(quantile_disc(arrdelay, 0.9) AS INTEGER) AS p90,
+       CAST(quantile_disc(arrdelay, 0.99) AS INTEGER) AS p99
+FROM u GROUP BY ALL""")
+
+_RATES = """r AS (SELECT uniquecarrier, year, month, CAST(count(*) FILTER (WHERE isdelayed) AS DOUBLE) / count(*) AS delay_rate
+              FROM u WHERE uniquecarrier IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL GROUP BY ALL)"""
+
+# Carriers ranked by late share within each month.
+CARRIER_MONTH_RANK_SQL = _over_processed(f""", {_RATES}
+SELECT year, month, uniquecarrier, delay_rate,
+       CAST(rank() OVER (PARTITION BY year, month ORDER BY delay_rate DESC) AS INTEGER) AS rank
+FROM r""").replace("\n, r AS", ", r AS")
+
+# Change of each carrier's late share from the previous calendar month.
+MONTH_OVER_MONTH_CHANGE_SQL = _over_processed(f""", {_RATES}
+SELECT a.uniquecarrier, a.year, a.month, a.delay_rate, b.delay_rate AS prev_rate,
+       a.delay_rate - b.delay_rate AS change
+FROM r a LEFT JOIN r b ON a.uniquecarrier = b.uniquecarrier
+ AND a.year * 12 + a.month - 1 = b.year * 12 + b.month""").replace("\n, r AS", ", r AS")
+
+# Seven-day rolling late share per origin.
+ROLLING_7DAY_DELAY_RATE_SQL = _over_processed("""
+SELECT origin, flightdate, CAST(flights_7d AS BIGINT) AS flights_7d, CAST(delayed_7d AS BIGINT) AS delayed_7d,
+       CAST(delayed_7d AS DOUBLE) / flights_7d AS rate_7d
+FROM (SELECT origin, flightdate,
+             sum(n) OVER w AS flights_7d, sum(d) OVER w AS delayed_7d
+      FROM (SELECT origin, flightdate, count(*) AS n, count(*) FILTER (WHERE isdelayed) AS d
+            FROM u WHERE origin IS NOT NULL AND flightdate IS NOT NULL GROUP BY ALL)
+      WINDOW w AS (PARTITION BY origin ORDER BY flightdate RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW))""")
+
+# Airport days far from their airport's usual mean departure delay.
+DAILY_DELAY_ANOMALIES_SQL = _over_processed("""
+SELECT origin, flightdate, flights, day_avg, (day_avg - m) / sd AS z
+FROM (SELECT *, avg(day_avg) OVER (PARTITION BY origin) AS m, stddev_pop(day_avg) OVER (PARTITION BY origin) AS sd
+      FROM (SELECT origin, flightdate, count(*) AS flights, avg(depdelay) AS day_avg
+            FROM u WHERE origin IS NOT NULL AND flightdate IS NOT NULL GROUP BY ALL))
+WHERE sd > 0 AND abs((day_avg - m) / sd) > 3""")

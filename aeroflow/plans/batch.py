@@ -191,7 +191,10 @@ def run_incremental(spark: SparkSession, raw: DataFrame, out_path: str, ledger_p
     """Bring the incremental table up to date with every landed row.
 
     The first run covers rows landed before ``initial_before``; later landing
-    days run in date order, ``group`` days per run ("day", "month" or "all").
+    days run in date order, grouped per run by ``group`` ("day", "month",
+    "year" or "all").  A run over several days gives the same table as
+    running those days one by one: every partition a day touches is rebuilt
+    from all rows landed through the run's last day.
     After each run its landing days are appended to the ledger at
     ``ledger_path``; a restarted job skips days already recorded and redoes an
     unrecorded run, which rebuilds the same partitions from the same rows.
@@ -204,6 +207,7 @@ def run_incremental(spark: SparkSession, raw: DataFrame, out_path: str, ledger_p
     run_of = {
         "day": F.col("landing_date"),
         "month": F.trunc("landing_date", "month"),
+        "year": F.trunc("landing_date", "year"),
         "all": F.lit(None).cast("date"),
     }[group]
     runs = (days.withColumn("run", F.when(F.col("landing_date") < first, F.date_sub(first, 1))
@@ -221,7 +225,7 @@ def run_incremental(spark: SparkSession, raw: DataFrame, out_path: str, ledger_p
 def incremental_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incremental table after all landings, built run by run with a ledger of done days."""
     out = fresh_dir(spark, "flights_incremental")
-    table = run_incremental(spark, raw_flights(spark, data_dir), f"{out}/table", f"{out}/_ledger")
+    table = run_incremental(spark, raw_flights(spark, data_dir), f"{out}/table", f"{out}/_ledger", group="year")
     return table.select(*S.PROCESSED_COLUMNS)
 
 
@@ -314,3 +318,26 @@ SELECT {", ".join(c for c in S.PROCESSED_COLUMNS if c not in ("isdelayed", "tota
        arrdelay > 15 AS isdelayed, CAST(depdelay + arrdelay AS INTEGER) AS totaldelay
 FROM ranked WHERE rn = 1
 """
+
+
+# Rows the quality filter drops, with the failing tests.
+FLIGHT_REJECTS_SQL = f"""
+WITH typed AS ({_typed_flights_sql()})
+SELECT landed_file, line_no, distance, arrdelay, depdelay,
+       NOT coalesce(distance > 0, false) AS bad_distance, arrdelay < 0 AS early_arrival,
+       depdelay < 0 AS early_departure
+FROM typed WHERE NOT coalesce(distance > 0 AND arrdelay >= 0 AND depdelay >= 0, false)
+"""
+
+# Flight keys held by two or more cleaned rows before de-duplication.
+DUPLICATE_FLIGHT_KEYS_SQL = f"""
+WITH typed AS ({_typed_flights_sql()}),
+kept AS (
+  SELECT *, CASE WHEN year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND dayofmonth BETWEEN 1 AND 31
+                 THEN TRY_CAST(printf('%04d-%02d-%02d', year, month, dayofmonth) AS DATE) END AS flightdate
+  FROM typed WHERE distance > 0 AND arrdelay >= 0 AND depdelay >= 0
+)
+SELECT flightdate, flightnum, origin, dest, count(*) AS rows, count(DISTINCT uniquecarrier) AS carriers,
+       count(DISTINCT (arrdelay, depdelay)) AS versions
+FROM kept GROUP BY ALL HAVING count(*) >= 2
+"""

@@ -204,3 +204,31 @@ def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return (items.join(marks, "batch_id")
             .filter(F.col("arrival_ts") < F.col("watermark"))
             .select("batch_id", "item_index", "sequence_number", F.col("arrival_ts"), "watermark"))
+
+
+def alert_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match stream alerts (each batch_id once) to the processed flight table.
+
+    An alert matches the processed row with the same date text, carrier,
+    flight number, origin and destination after the alert's texts are
+    trimmed of spaces and upper-cased.  Processed keys are unique, so the
+    left join keeps one row per alert; both sides shuffle on the flight key
+    (adaptive execution broadcasts the alert side when it is small).
+    """
+    from aeroflow.plans.batch import processed_flights, raw_flights
+
+    alerts = A.build_alerts(exactly_once_records(deliveries(spark, data_dir)))
+    a = alerts.select("batch_id", "item_index", "alert_type",
+                      F.upper(F.trim("flightdate")).alias("_d"), F.upper(F.trim("uniquecarrier")).alias("_c"),
+                      F.col("flightnum").alias("_n"), F.upper(F.trim("origin")).alias("_o"),
+                      F.upper(F.trim("dest")).alias("_t"))
+    u = processed_flights(raw_flights(spark, data_dir)).select(
+        F.date_format("flightdate", "yyyy-MM-dd").alias("d"), F.col("uniquecarrier").alias("c"),
+        F.col("flightnum").alias("n"), F.col("origin").alias("o"), F.col("dest").alias("t"),
+        "isdelayed", "arrdelay", F.lit(True).alias("_hit"))
+    cond = ((a["_d"] == u["d"]) & (a["_c"] == u["c"]) & (a["_n"] == u["n"])
+            & (a["_o"] == u["o"]) & (a["_t"] == u["t"]))
+    return (a.join(u, cond, "left")
+            .select("batch_id", "item_index", "alert_type",
+                    F.coalesce(F.col("_hit"), F.lit(False)).alias("in_batch"),
+                    F.col("isdelayed").alias("batch_isdelayed"), F.col("arrdelay").alias("batch_arrdelay")))

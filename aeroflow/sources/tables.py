@@ -37,17 +37,6 @@ def read_raw_csv(spark: SparkSession, path: str, columns: Sequence[str] = tuple(
     return df.select(*[F.col(f"`{lowered[c]}`").alias(c) for c in columns])
 
 
-def write_raw_csv(df: DataFrame, path: str, header: Sequence[str] = tuple(S.RAW_HEADER)) -> None:
-    """Write raw flight rows as CSV with the original header spelling.
-
-    Values are quoted so leading and trailing spaces and tabs survive; NULL is
-    written as an empty field.
-    """
-    renamed = df.select(*[F.col(c).alias(h) for c, h in zip(S.RAW_COLUMNS, header)])
-    (renamed.write.mode("overwrite").option("header", True).option("quoteAll", True)
-     .csv(path))
-
-
 def register_raw_table(spark: SparkSession, database: str, table: str, path: str) -> DataFrame:
     """Create the database if missing and register a CSV folder with inferred types.
 
