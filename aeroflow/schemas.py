@@ -117,3 +117,9 @@ PERSISTENT_ROUTE_DELAY = "PERSISTENT_ROUTE_DELAY"
 
 ALERT_FIELDS = ["alert_type", "flightdate", "uniquecarrier", "flightnum", "origin", "dest",
                 "depdelay", "arrdelay", "distance", "generated_at_utc", "message"]
+
+RAW_RECORD_SCHEMA = T.StructType(RAW_SCHEMA.fields + [
+    T.StructField("landed_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("landed_at", T.TimestampType()),
+])

@@ -82,11 +82,10 @@ def test_threshold_is_strict(spark):
 
 
 def test_latest_landing_wins(spark):
-    old = dict(raw_row(), landed_at=dt.datetime(2008, 1, 4), landed_file="a", line_no=1)
-    new = dict(raw_row(arrdelay="40", uniquecarrier="AA"), landed_at=dt.datetime(2008, 2, 4),
-               landed_file="b", line_no=9)
-    schema = S.RAW_SCHEMA.add("landed_at", "timestamp").add("landed_file", "string").add("line_no", "long")
-    df = spark.createDataFrame([Row(**old), Row(**new)], schema)
+    old = dict(raw_row(), landed_file="a", line_no=1, landed_at=dt.datetime(2008, 1, 4))
+    new = dict(raw_row(arrdelay="40", uniquecarrier="AA"), landed_file="b", line_no=9,
+               landed_at=dt.datetime(2008, 2, 4))
+    df = spark.createDataFrame([Row(**old), Row(**new)], S.RAW_RECORD_SCHEMA)
     (r,) = C.clean_flights(df).collect()
     assert (r.uniquecarrier, r.arrdelay) == ("AA", 40)
 
