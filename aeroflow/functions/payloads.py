@@ -14,6 +14,8 @@ B64_NOT_ALPHABET = r"[^A-Za-z0-9+/=]"
 # Whole quads followed by a finished padding group: decoding stops there.
 B64_PADDED_PREFIX = r"^((?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=))"
 B64_UNPADDED = r"^(?:[A-Za-z0-9+/]{4})*$"
+# Alphabet characters with at most two trailing pads: canonical when the length is a multiple of 4.
+B64_PLAIN = r"^[A-Za-z0-9+/]*={0,2}$"
 
 # Text that Python's float() accepts: decimals with optional exponent and
 # digit-separating underscores, nan, inf and infinity, in any case.
@@ -33,9 +35,11 @@ def base64_bytes(data: Column) -> Column:
     """
     cleaned = F.regexp_replace(data, B64_NOT_ALPHABET, "")
     prefix = F.regexp_extract(cleaned, B64_PADDED_PREFIX, 1)
-    canonical = (F.when(prefix != F.lit(""), prefix)
-                 .when(cleaned.rlike(B64_UNPADDED), cleaned))
-    return F.unbase64(canonical)
+    repaired = (F.when(prefix != F.lit(""), prefix)
+                .when(cleaned.rlike(B64_UNPADDED), cleaned))
+    # Well-formed text (nearly all records) takes one cheap check instead of three regexes.
+    plain = (F.length(data) % 4 == 0) & data.rlike(B64_PLAIN)
+    return F.unbase64(F.when(plain, data).otherwise(repaired))
 
 
 def utf8_text(raw: Column) -> Column:
@@ -56,8 +60,10 @@ def wrap_for_parse(text: Column) -> Column:
 
 def single_value(wrapped: Column) -> Column:
     """The payload's JSON value when the wrapped parse has the expected shape, else NULL."""
-    n = F.size(F.try_variant_get(wrapped, "$", "array<variant>"))
-    ok = (n == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARK))
+    # Exactly two elements: the marker second and nothing at index 2 (a JSON null
+    # there would be a variant null, not a missing element).
+    ok = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARK))
+          & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
     return F.when(ok, F.variant_get(wrapped, "$[0]", "variant"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aeroflow import schemas as S
 from aeroflow.functions import payloads as P
+from aeroflow.operators.partitioning import spread
 
 DELAY_BOUNDS = (-60.0, 1440.0)
 
@@ -44,6 +45,11 @@ def decode_binary_payloads(df: DataFrame, value: str = "value") -> DataFrame:
     return df.withColumn("payload_text", P.utf8_text(F.col(value)))
 
 
+def decode_events(df: DataFrame, data: str = "data") -> DataFrame:
+    """Base64 ``data`` to ``payload_text``, then to the parsed ``payload`` and its ``kind``."""
+    return df.transform(lambda d: decode_base64_payloads(d, data)).transform(parse_payloads)
+
+
 def parse_payloads(df: DataFrame) -> DataFrame:
     """Add ``payload`` (VARIANT, NULL unless the text is exactly one JSON value) and ``kind``."""
     return (df.withColumn("_wrapped", P.wrap_for_parse(F.col("payload_text")))
@@ -160,7 +166,7 @@ def batch_counts(deliveries: DataFrame, keep: Sequence[str] = ("batch_id",)) ->
     so the partial aggregate already reduces them to one row per delivery
     before the shuffle.
     """
-    tagged = deliveries.withColumn("_delivery", F.monotonically_increasing_id())
+    tagged = spread(deliveries).withColumn("_delivery", F.monotonically_increasing_id())
     judged = judge_records(unnest_records(tagged, keep=(*keep, "_delivery")))
 
     def count(kind: str) -> Column:

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from aeroflow import schemas as S
 from aeroflow.functions.parsing import lenient_int
 from aeroflow.operators import cleaning as C
+from aeroflow.operators.partitioning import spread
 from aeroflow.session import fresh_dir, read_table
 from aeroflow.sources import tables
 
 
 def raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed raw rows: 29 text flight columns plus provenance."""
-    return read_table(spark, data_dir, "flight_records")
+    return spread(read_table(spark, data_dir, "flight_records"))
 
 
 def processed_flights(raw: DataFrame) -> DataFrame:

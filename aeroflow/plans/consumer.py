@@ -15,6 +15,7 @@ from aeroflow import schemas as S
 from aeroflow.functions import payloads as P
 from aeroflow.operators import alerts as A
 from aeroflow.operators import validation as V
+from aeroflow.operators.partitioning import spread
 from aeroflow.session import read_table
 
 RECORD_KEEP = ("batch_id", "delivered_at")
@@ -31,7 +32,7 @@ def distinct_deliveries(batches: DataFrame) -> DataFrame:
 
 def judged_records(batches: DataFrame) -> DataFrame:
     """Every record of every delivery, decoded, validated, routed and classified."""
-    items = V.unnest_records(batches, keep=RECORD_KEEP)
+    items = V.unnest_records(spread(batches), keep=RECORD_KEEP)
     return V.judge_records(items).transform(A.classify_alerts)
 
 

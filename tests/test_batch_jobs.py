@@ -30,7 +30,8 @@ def test_clean_job_reruns_to_same_table(spark, small_dir, tmp_path):
 
 
 def test_clean_plan_has_one_exchange_and_no_python(spark, small_dir):
-    plan = B.processed_flights(B.raw_flights(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    raw = spark.read.parquet(f"{small_dir}/flight_records.parquet")
+    plan = B.processed_flights(raw)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
