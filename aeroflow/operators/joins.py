@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference tables (airports, carriers) hold a few hundred rows; anything
+# The airport and carrier tables hold a few hundred rows; anything
 # beyond this many rows is joined with a shuffle instead of being broadcast.
 BROADCAST_ROW_LIMIT = 1_000_000
 

@@ -7,7 +7,7 @@ biased upward; the queries keep that bias rather than hide it.
 
 Grouped measures are single hash aggregates with map-side partial
 aggregation, so the shuffle carries one row per group per task; joins with
-the reference tables broadcast them only after a size check.
+the airport and carrier tables broadcast them only after a size check.
 """
 
 from __future__ import annotations
@@ -262,7 +262,7 @@ def rolling_7day_delay_rate(spark: SparkSession, data_dir: str, days: int = 7) -
             .withColumn("rate_7d", F.col("delayed_7d") / F.col("flights_7d")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, for tests
 
 def _over_processed(select: str) -> str:
     from aeroflow.plans.batch import PROCESSED_FLIGHTS_SQL

@@ -266,7 +266,7 @@ def duplicate_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_flight_keys_of(raw_flights(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, for tests
 
 def _duck_int(c: str) -> str:
     whole = f"trim(split_part({c}, '.', 1), ' \t\n\r\f\v')"

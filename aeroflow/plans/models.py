@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from aeroflow.operators.joins import small_side
 from aeroflow.plans.analytics import flights
-from aeroflow.session import read_table
+from aeroflow.session import read_table, shared_dir
 
 CATEGORICAL = ["uniquecarrier", "origin", "dest"]
 DEFAULT_CUTOFF = "2008-07-01"
@@ -56,6 +56,17 @@ def _feature_stages(numeric: list[str]) -> list:
     return [*idx, enc, hours, asm, scale]
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write the feature table to the checkpoint folder and read it from there.
+
+    Training passes over its input many times; without this every pass
+    would re-run the cleaning from raw rows.  A reliable checkpoint also
+    survives lost executors and keeps the lineage short.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def split_by_date(df: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
     before = F.col("flightdate") < F.to_date(F.lit(cutoff))
     return df.filter(before), df.filter(~before)
@@ -71,7 +82,7 @@ def train_delay_classifier(train: DataFrame, max_iter: int = 30):
 def delay_classifier(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Late-arrival probability for every flight from ``cutoff`` on, learned from earlier flights."""
     u = flights(spark, data_dir)
-    feats = departure_features(u, read_table(spark, data_dir, "airports"))
+    feats = materialized(departure_features(u, read_table(spark, data_dir, "airports")))
     train, test = split_by_date(feats, cutoff)
     model = train_delay_classifier(train)
     scored = model.transform(test.withColumn("label", F.col("isdelayed").cast("double")))
@@ -84,7 +95,7 @@ def delay_classifier(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_C
 def arrival_delay_regression(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Predicted arrival delay minutes for every flight from ``cutoff`` on."""
     u = flights(spark, data_dir)
-    feats = departure_features(u, read_table(spark, data_dir, "airports"))
+    feats = materialized(departure_features(u, read_table(spark, data_dir, "airports")))
     train, test = split_by_date(feats, cutoff)
     lr = LinearRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.1)
     stages = _feature_stages(["distance_d", "origin_lat", "origin_lon"])
@@ -111,7 +122,7 @@ def route_profiles(u: DataFrame) -> DataFrame:
 
 def route_delay_clusters(spark: SparkSession, data_dir: str, k: int = 6, seed: int = 7) -> DataFrame:
     """Routes grouped by k-means over their hourly and monthly delay profiles."""
-    prof = route_profiles(flights(spark, data_dir))
+    prof = materialized(route_profiles(flights(spark, data_dir)))
     dims = [f"h{h}" for h in range(24)] + [f"m{m}" for m in range(1, 13)]
     asm = VectorAssembler(inputCols=dims, outputCol="profile")
     scale = StandardScaler(inputCol="profile", outputCol="features", withMean=True, withStd=True)

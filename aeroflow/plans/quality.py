@@ -1,6 +1,6 @@
 """Data-quality reports over landed raw flight rows.
 
-Each report is one scan with map-side partial aggregation; the reference
+Each report is one scan with map-side partial aggregation; the airport and carrier
 tables are joined after the codes are aggregated, so the join sees one row
 per code rather than one per flight.
 """

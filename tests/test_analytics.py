@@ -30,7 +30,7 @@ WITH_SQL = [
 
 @pytest.mark.parametrize("name,sql", WITH_SQL, ids=[n for n, _ in WITH_SQL])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, name, sql):
+def test_matches_duckdb_sql(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(getattr(A, name)(spark, data_dir), duck(data_dir, sql))
 

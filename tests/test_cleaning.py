@@ -91,7 +91,7 @@ def test_latest_landing_wins(spark):
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, which, request):
+def test_matches_duckdb_sql(spark, which, request):
     data_dir = request.getfixturevalue(which)
     got = batch.processed_flights(batch.raw_flights(spark, data_dir))
     assert_same_rows(got, duck(data_dir, batch.PROCESSED_FLIGHTS_SQL))
