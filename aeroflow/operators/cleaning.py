@@ -102,7 +102,7 @@ def latest_landing_first() -> list[Column]:
 
 
 def dedupe_flights(df: DataFrame, keys: Sequence[str] = tuple(S.FLIGHT_KEY),
-                   order_by: Sequence[Column] | None = None) -> DataFrame:
+                   order_by: Sequence[Column] | None = None, range_layout: bool = False) -> DataFrame:
     """Keep one row per flight key; NULL key parts compare equal.
 
     The survivor is the first row in ``order_by`` (by default the latest
@@ -110,8 +110,18 @@ def dedupe_flights(df: DataFrame, keys: Sequence[str] = tuple(S.FLIGHT_KEY),
     repeatable).  This is one hash exchange on the key followed by a sorted
     ``row_number`` that Spark plans as a group limit, so no key group is ever
     held in memory and the fine-grained key spreads hub airports evenly.
+
+    With ``range_layout`` the exchange range-partitions on the key instead
+    (flight date first), which the window accepts as is: each task then holds
+    a contiguous span of dates and writes files into only one or two
+    year-month partitions, instead of every task writing into every month.
+    Range bounds come from a sample of the key, so a busy date is still
+    split across tasks.  It costs one sampling pass, so it is meant for
+    jobs that write the table.
     """
     order = list(order_by) if order_by is not None else latest_landing_first()
+    if range_layout:
+        df = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys])
     w = Window.partitionBy(*keys).orderBy(*order)
     return (df.withColumn("_keep", F.row_number().over(w))
               .filter(F.col("_keep") == 1)
@@ -153,13 +163,15 @@ def finish_flights(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def clean_flights(raw: DataFrame, keys: Sequence[str] = tuple(S.FLIGHT_KEY),
-                  keep: Sequence[str] = ()) -> DataFrame:
+                  keep: Sequence[str] = (), range_layout: bool = False) -> DataFrame:
     """The whole batch cleaning: raw text rows to processed flights.
 
     Raw rows need the 29 flight columns; when the provenance columns
     (``landed_at``, ``landed_file``, ``line_no``) are present the latest
     landing of a flight wins, otherwise an arbitrary but repeatable row
-    (ordered by all processed columns) does.
+    (ordered by all processed columns) does.  ``range_layout`` is for jobs
+    that write the result partitioned by year and month (see
+    :func:`dedupe_flights`).
     """
     typed = typed_flights(raw).transform(filter_clean_flights)
     if all(c in raw.columns for c in S.PROVENANCE_COLUMNS):
@@ -167,4 +179,4 @@ def clean_flights(raw: DataFrame, keys: Sequence[str] = tuple(S.FLIGHT_KEY),
     else:
         order = [F.col(c).asc_nulls_last() for c in S.PROCESSED_COLUMNS
                  if c not in keys and c not in ("isdelayed", "totaldelay")]
-    return finish_flights(dedupe_flights(typed, keys, order), keep)
+    return finish_flights(dedupe_flights(typed, keys, order, range_layout), keep)

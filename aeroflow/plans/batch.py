@@ -52,7 +52,7 @@ def run_clean_flights(spark: SparkSession, raw: DataFrame, out_path: str,
     the de-duplication survivor is fixed, so a rerun after a stop writes the
     same files' contents.  Returns the registered table in processed column order.
     """
-    tables.write_partitioned(C.clean_flights(raw), out_path)
+    tables.write_partitioned(C.clean_flights(raw, range_layout=True), out_path)
     registered = tables.register_processed_table(spark, database, table, out_path)
     return registered.select(*S.PROCESSED_COLUMNS)
 
@@ -67,7 +67,7 @@ def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned table, register it, discover partitions and count rows per partition."""
     out = fresh_dir(spark, "flights_processed")
-    tables.write_partitioned(C.clean_flights(raw_flights(spark, data_dir)), out)
+    tables.write_partitioned(C.clean_flights(raw_flights(spark, data_dir), range_layout=True), out)
     name = _unique_name("flights_processed")
     tables.register_processed_table(spark, "flights", name, out)
     df = tables.register_processed_table(spark, "flights", name, out)  # a rerun changes nothing
@@ -108,7 +108,7 @@ def merge_landing(spark: SparkSession, landing_raw: DataFrame, table_path: str,
               .select("year", "month")).distinct()
     pcond = [stored["year"].eqNullSafe(parts["year"]), stored["month"].eqNullSafe(parts["month"])]
     touched = stored.join(parts, pcond, "left_semi")
-    merged = C.dedupe_flights(touched.unionByName(new), S.FLIGHT_KEY, C.latest_landing_first())
+    merged = C.dedupe_flights(touched.unionByName(new), S.FLIGHT_KEY, C.latest_landing_first(), range_layout=True)
     # Materialise before overwriting partitions of the table being read.
     merged = merged.checkpoint(eager=True)
     tables.write_partitioned(merged, table_path)
@@ -183,7 +183,7 @@ def rebuild_touched_partitions(spark: SparkSession, raw: DataFrame, first_day, l
         [lenient_int(so_far["year"]).eqNullSafe(touched["year"]),
          lenient_int(so_far["month"]).eqNullSafe(touched["month"])],
         "left_semi")
-    rebuilt = C.clean_flights(scoped, keys=INCREMENTAL_KEY)
+    rebuilt = C.clean_flights(scoped, keys=INCREMENTAL_KEY, range_layout=True)
     tables.write_partitioned(rebuilt, out_path)
 
 
