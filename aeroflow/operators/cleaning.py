@@ -102,7 +102,7 @@ def latest_landing_first() -> list[Column]:
 
 
 def dedupe_flights(df: DataFrame, keys: Sequence[str] = tuple(S.FLIGHT_KEY),
-                   order_by: Sequence[Column] | None = None, range_layout: bool = False) -> DataFrame:
+                   order_by: Sequence[Column] | None = None, month_buckets: int | None = None) -> DataFrame:
     """Keep one row per flight key; NULL key parts compare equal.
 
     The survivor is the first row in ``order_by`` (by default the latest
@@ -111,21 +111,26 @@ def dedupe_flights(df: DataFrame, keys: Sequence[str] = tuple(S.FLIGHT_KEY),
     ``row_number`` that Spark plans as a group limit, so no key group is ever
     held in memory and the fine-grained key spreads hub airports evenly.
 
-    With ``range_layout`` the exchange range-partitions on the key instead
-    (flight date first), which the window accepts as is: each task then holds
-    a contiguous span of dates and writes files into only one or two
-    year-month partitions, instead of every task writing into every month.
-    Range bounds come from a sample of the key, so a busy date is still
-    split across tasks.  It costs one sampling pass, so it is meant for
-    jobs that write the table.
+    ``month_buckets`` is for jobs that write the result partitioned by year
+    and month.  The window is then also partitioned by (year and month of the
+    flight date, hash of the key modulo ``month_buckets``), which are
+    functions of the key and so change no group, and the exchange hashes on
+    those three values only.  A task then receives a few month buckets
+    rather than a slice of every month, so it writes files into one or two
+    month partitions instead of all of them, with no extra pass over the data.
     """
     order = list(order_by) if order_by is not None else latest_landing_first()
-    if range_layout:
-        df = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys])
-    w = Window.partitionBy(*keys).orderBy(*order)
+    part: list[Column] = [F.col(k) for k in keys]
+    if month_buckets:
+        date = F.col("flightdate")
+        bucket = [F.year(date).alias("_by"), F.month(date).alias("_bm"),
+                  F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(month_buckets)).alias("_bb")]
+        df = df.select("*", *bucket).repartition("_by", "_bm", "_bb")
+        part = [F.col("_by"), F.col("_bm"), F.col("_bb"), *part]
+    w = Window.partitionBy(*part).orderBy(*order)
     return (df.withColumn("_keep", F.row_number().over(w))
               .filter(F.col("_keep") == 1)
-              .drop("_keep"))
+              .drop("_keep", "_by", "_bm", "_bb"))
 
 
 def add_is_delayed(df: DataFrame, threshold: int = 15) -> DataFrame:
@@ -163,13 +168,13 @@ def finish_flights(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def clean_flights(raw: DataFrame, keys: Sequence[str] = tuple(S.FLIGHT_KEY),
-                  keep: Sequence[str] = (), range_layout: bool = False) -> DataFrame:
+                  keep: Sequence[str] = (), month_buckets: int | None = None) -> DataFrame:
     """The whole batch cleaning: raw text rows to processed flights.
 
     Raw rows need the 29 flight columns; when the provenance columns
     (``landed_at``, ``landed_file``, ``line_no``) are present the latest
     landing of a flight wins, otherwise an arbitrary but repeatable row
-    (ordered by all processed columns) does.  ``range_layout`` is for jobs
+    (ordered by all processed columns) does.  ``month_buckets`` is for jobs
     that write the result partitioned by year and month (see
     :func:`dedupe_flights`).
     """
@@ -179,4 +184,4 @@ def clean_flights(raw: DataFrame, keys: Sequence[str] = tuple(S.FLIGHT_KEY),
     else:
         order = [F.col(c).asc_nulls_last() for c in S.PROCESSED_COLUMNS
                  if c not in keys and c not in ("isdelayed", "totaldelay")]
-    return finish_flights(dedupe_flights(typed, keys, order, range_layout), keep)
+    return finish_flights(dedupe_flights(typed, keys, order, month_buckets), keep)

@@ -38,6 +38,18 @@ def processed_flights(raw: DataFrame) -> DataFrame:
     return C.clean_flights(raw)
 
 
+def write_buckets(spark: SparkSession) -> int:
+    """Hash buckets per month for tables written partitioned by year and month.
+
+    About four (month, bucket) groups land on each shuffle partition for two
+    years of months: enough groups per task to even out the hash placement,
+    few enough that a task writes into a handful of month partitions rather
+    than all of them.  Adaptive execution merges partitions that turn out small.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, 4 * partitions // 24)
+
+
 def _unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
@@ -52,7 +64,7 @@ def run_clean_flights(spark: SparkSession, raw: DataFrame, out_path: str,
     the de-duplication survivor is fixed, so a rerun after a stop writes the
     same files' contents.  Returns the registered table in processed column order.
     """
-    tables.write_partitioned(C.clean_flights(raw, range_layout=True), out_path)
+    tables.write_partitioned(C.clean_flights(raw, month_buckets=write_buckets(spark)), out_path)
     registered = tables.register_processed_table(spark, database, table, out_path)
     return registered.select(*S.PROCESSED_COLUMNS)
 
@@ -67,7 +79,7 @@ def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned table, register it, discover partitions and count rows per partition."""
     out = fresh_dir(spark, "flights_processed")
-    tables.write_partitioned(C.clean_flights(raw_flights(spark, data_dir), range_layout=True), out)
+    tables.write_partitioned(C.clean_flights(raw_flights(spark, data_dir), month_buckets=write_buckets(spark)), out)
     name = _unique_name("flights_processed")
     tables.register_processed_table(spark, "flights", name, out)
     df = tables.register_processed_table(spark, "flights", name, out)  # a rerun changes nothing
@@ -108,7 +120,8 @@ def merge_landing(spark: SparkSession, landing_raw: DataFrame, table_path: str,
               .select("year", "month")).distinct()
     pcond = [stored["year"].eqNullSafe(parts["year"]), stored["month"].eqNullSafe(parts["month"])]
     touched = stored.join(parts, pcond, "left_semi")
-    merged = C.dedupe_flights(touched.unionByName(new), S.FLIGHT_KEY, C.latest_landing_first(), range_layout=True)
+    merged = C.dedupe_flights(touched.unionByName(new), S.FLIGHT_KEY, C.latest_landing_first(),
+                              month_buckets=write_buckets(spark))
     # Materialise before overwriting partitions of the table being read.
     merged = merged.checkpoint(eager=True)
     tables.write_partitioned(merged, table_path)
@@ -183,7 +196,7 @@ def rebuild_touched_partitions(spark: SparkSession, raw: DataFrame, first_day, l
         [lenient_int(so_far["year"]).eqNullSafe(touched["year"]),
          lenient_int(so_far["month"]).eqNullSafe(touched["month"])],
         "left_semi")
-    rebuilt = C.clean_flights(scoped, keys=INCREMENTAL_KEY, range_layout=True)
+    rebuilt = C.clean_flights(scoped, keys=INCREMENTAL_KEY, month_buckets=write_buckets(spark))
     tables.write_partitioned(rebuilt, out_path)
 
 

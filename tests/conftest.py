@@ -30,9 +30,9 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    # Use the session's shared checkpoint folder; only a session without one gets a scratch folder.
+    configured = session.conf.get("spark.checkpoint.dir", None)
+    session.sparkContext.setCheckpointDir(configured or os.path.join(scratch, "checkpoints"))
     yield session
 
 
