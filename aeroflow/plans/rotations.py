@@ -25,11 +25,28 @@ def _by_tail() -> Window:
 
 
 def turnarounds(u: DataFrame) -> DataFrame:
-    """Each flight with the previous flight of its aircraft and the gap between them."""
-    w = _by_tail()
-    prev_ts = F.lag("dep_scheduled_ts").over(w)
-    prev_dest = F.lag("dest").over(w)
-    return (tail_flights(u)
+    """Each flight with the previous flight of its aircraft and the gap between them.
+
+    The ordered window runs per (tail, day) rather than per tail, so a tail
+    number that holds a large share of all rows (a placeholder such as "0")
+    is split into one group per day.  The first flight of each day takes the
+    last flight of the tail's latest earlier day, found from a small
+    per-(tail, day) table; joining it back reuses the window's partitioning,
+    so the flights are not shuffled again.
+    """
+    order = [F.col(c).asc_nulls_first() for c in ORDER]
+    tf = tail_flights(u).select("tailnum", *ORDER, F.to_date("dep_scheduled_ts").alias("_day"))
+    w = Window.partitionBy("tailnum", "_day").orderBy(*order)
+    within = tf.select("tailnum", "_day", *ORDER,
+                       F.lag("dest").over(w).alias("_pd"), F.lag("dep_scheduled_ts").over(w).alias("_pt"),
+                       F.row_number().over(w).alias("_rn"))
+    last = tf.groupBy("tailnum", "_day").agg(F.max(F.struct(*[F.col(c) for c in ORDER])).alias("_last"))
+    carry = last.select("tailnum", "_day",
+                        F.lag("_last").over(Window.partitionBy("tailnum").orderBy("_day")).alias("_carry"))
+    first = F.col("_rn") == 1
+    prev_dest = F.when(first, F.col("_carry.dest")).otherwise(F.col("_pd"))
+    prev_ts = F.when(first, F.col("_carry.dep_scheduled_ts")).otherwise(F.col("_pt"))
+    return (within.join(carry, ["tailnum", "_day"], "left")
             .select("tailnum", "dep_scheduled_ts", "origin", "dest", "flightnum",
                     prev_dest.alias("prev_dest"), prev_ts.alias("prev_dep_scheduled_ts"))
             .withColumn("gap_minutes",
@@ -44,25 +61,52 @@ def tail_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_streaks_by_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay_streaks(flights(spark, data_dir))
+
+
+def delay_streaks(u: DataFrame) -> DataFrame:
     """Longest run of consecutive late arrivals per aircraft.
 
-    Runs are numbered with the difference of two row numbers (all flights
-    versus flights of the same lateness), then counted per run.
+    Runs are first found within each (tail, day), so a tail number holding a
+    large share of all rows is split into one group per day: runs are
+    numbered by the difference of two row numbers, and each day keeps its
+    flight count, its leading and trailing late runs and its longest run.
+    Runs that cross days are then stitched on that small per-day table: the
+    late run carried into a day is the trailing run of the last day that was
+    not late throughout, plus every flight of the all-late days since.
     """
-    w = _by_tail()
-    tf = tail_flights(flights(spark, data_dir))
-    runs = (tf.select("tailnum", "isdelayed", *ORDER)
-            .withColumn("_all", F.row_number().over(w))
-            .withColumn("_same", F.row_number().over(
-                Window.partitionBy("tailnum", "isdelayed").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER])))
-            .withColumn("_run", F.col("_all") - F.col("_same")))
-    streaks = (runs.filter(F.col("isdelayed")).groupBy("tailnum", "_run").agg(F.count(F.lit(1)).alias("_len"))
-               .groupBy("tailnum").agg(F.max("_len").alias("longest_streak")))
-    per_tail = tf.groupBy("tailnum").agg(F.count(F.lit(1)).alias("flights"),
-                                         F.count_if("isdelayed").alias("delayed"))
-    return (per_tail.join(streaks, "tailnum", "left")
-            .select("tailnum", "flights", "delayed",
-                    F.coalesce(F.col("longest_streak"), F.lit(0)).cast("bigint").alias("longest_streak")))
+    order = [F.col(c).asc_nulls_first() for c in ORDER]
+    tf = tail_flights(u).select("tailnum", "isdelayed", *ORDER, F.to_date("dep_scheduled_ts").alias("_day"))
+    day = Window.partitionBy("tailnum", "_day")
+    runs = (tf.withColumn("_rn", F.row_number().over(day.orderBy(*order)))
+            .withColumn("_run", F.col("_rn") - F.row_number().over(
+                Window.partitionBy("tailnum", "_day", "isdelayed").orderBy(*order)))
+            .withColumn("_n", F.count(F.lit(1)).over(day)))
+    per_run = (runs.groupBy("tailnum", "_day", "isdelayed", "_run")
+               .agg(F.count(F.lit(1)).alias("_len"), F.min("_rn").alias("_first"), F.max("_rn").alias("_last"),
+                    F.max("_n").alias("_n")))
+    late = F.col("isdelayed")
+    days = (per_run.groupBy("tailnum", "_day")
+            .agg(F.max("_n").alias("n"),
+                 F.sum(F.when(late, F.col("_len")).otherwise(0)).alias("delayed"),
+                 F.max(F.when(late, F.col("_len")).otherwise(0)).alias("best"),
+                 F.max(F.when(late & (F.col("_first") == 1), F.col("_len")).otherwise(0)).alias("pre"),
+                 F.max(F.when(late & (F.col("_last") == F.col("_n")), F.col("_len")).otherwise(0)).alias("suf")))
+    by_day = Window.partitionBy("tailnum").orderBy("_day")
+    all_late = F.col("delayed") == F.col("n")
+    stitched = (days.withColumn("_block", F.sum(F.when(all_late, 0).otherwise(1)).over(
+                    by_day.rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumn("_c", F.when(all_late, F.col("n")).otherwise(F.col("suf")))
+                .withColumn("_acc", F.sum("_c").over(
+                    Window.partitionBy("tailnum", "_block").orderBy("_day")
+                    .rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumn("_carry", F.coalesce(F.lag("_acc").over(by_day), F.lit(0)))
+                .withColumn("_longest", F.greatest(F.col("best"),
+                                                   F.when(F.col("pre") > 0, F.col("_carry") + F.col("pre"))
+                                                   .otherwise(0))))
+    return (stitched.groupBy("tailnum")
+            .agg(F.sum("n").cast("bigint").alias("flights"), F.sum("delayed").cast("bigint").alias("delayed"),
+                 F.max("_longest").cast("bigint").alias("longest_streak")))
 
 
 def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,3 +171,41 @@ def test_streaks_and_chains_match_brute_force(spark, small_dir):
     assert got == streaks
     got_chains = {tuple(r) for r in rotations.delay_propagation_chains(spark, small_dir).collect()}
     assert got_chains == chains
+
+
+def test_turnarounds_match_brute_force(spark, small_dir):
+    u = A.flights(spark, small_dir).filter(F.col("tailnum").isNotNull() & F.col("dep_scheduled_ts").isNotNull())
+    by_tail = {}
+    for r in u.collect():
+        by_tail.setdefault(r.tailnum, []).append(r)
+
+    def key(r):
+        return tuple((v is not None, v) for v in (r.dep_scheduled_ts, r.origin, r.dest, r.flightnum))
+
+    want = set()
+    for t, rs in by_tail.items():
+        rs.sort(key=key)
+        prev = None
+        for r in rs:
+            gap = None if prev is None else int((r.dep_scheduled_ts - prev.dep_scheduled_ts).total_seconds() // 60)
+            want.add((t, r.dep_scheduled_ts, r.origin, r.dest, r.flightnum,
+                      None if prev is None else prev.dest, None if prev is None else prev.dep_scheduled_ts, gap,
+                      None if prev is None or prev.dest is None or r.origin is None else prev.dest == r.origin))
+            prev = r
+    got = {tuple(r) for r in rotations.tail_turnarounds(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_streaks_cross_days(spark):
+    import datetime as dt
+
+    # Made-up flights of one aircraft over four days: late runs cross day boundaries.
+    pattern = [[True, True], [False, True], [True, True, True], [True, False]]
+    rows = []
+    for d, day in enumerate(pattern):
+        for i, late in enumerate(day):
+            rows.append(("N1", dt.datetime(2008, 1, 1 + d, 6 + i), "AAA", "BBB", i, late))
+    u = spark.createDataFrame(rows, "tailnum string, dep_scheduled_ts timestamp_ntz, origin string, dest string, "
+                                    "flightnum int, isdelayed boolean")
+    (r,) = rotations.delay_streaks(u).collect()
+    assert (r.flights, r.delayed, r.longest_streak) == (9, 7, 5)
