@@ -110,19 +110,39 @@ def delay_streaks(u: DataFrame) -> DataFrame:
 
 
 def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propagation_chains(flights(spark, data_dir))
+
+
+def propagation_chains(u: DataFrame) -> DataFrame:
     """Chains of consecutive flights of one aircraft linked by late-aircraft delay.
 
     A flight with late-aircraft delay joins the chain of the flight before
-    it; any other flight starts a chain.  Chain ids are a running sum of
-    chain starts within the tail's window.
+    it; any other flight, and the aircraft's first flight, starts a chain.
+    Chain numbers are the running count of chain starts.  The count runs
+    within each (tail, day) window, so a hot tail number is split by day,
+    and a small per-(tail, day) table supplies the starts of earlier days.
     """
-    w = _by_tail()
-    tf = tail_flights(flights(spark, data_dir))
-    first = F.row_number().over(w) == 1
-    starts = F.when(first | ~F.coalesce(F.col("lateaircraftdelay") > 0, F.lit(False)), F.lit(1)).otherwise(F.lit(0))
-    chained = (tf.select("tailnum", "dep_scheduled_ts", "lateaircraftdelay", "arrdelay", *ORDER[1:])
-               .withColumn("_start", starts)
-               .withColumn("_chain", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    order = [F.col(c).asc_nulls_first() for c in ORDER]
+    tf = tail_flights(u).select("tailnum", *ORDER, "lateaircraftdelay", "arrdelay",
+                                F.to_date("dep_scheduled_ts").alias("_day"))
+    basic = ~F.coalesce(F.col("lateaircraftdelay") > 0, F.lit(False))
+    days = (tf.groupBy("tailnum", "_day")
+            .agg(F.count_if(basic).alias("_s0"),
+                 F.min_by(basic, F.struct(*[F.col(c) for c in ORDER])).alias("_first_basic")))
+    by_day = Window.partitionBy("tailnum").orderBy("_day")
+    first_day = F.lag("_day").over(by_day).isNull()
+    days = (days.withColumn("_is_first_day", first_day)
+            .withColumn("_starts", F.col("_s0") + F.when(F.col("_is_first_day") & ~F.col("_first_basic"), 1)
+                        .otherwise(0))
+            .withColumn("_prior", F.coalesce(F.sum("_starts").over(
+                by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .select("tailnum", "_day", "_is_first_day", "_prior"))
+    w = Window.partitionBy("tailnum", "_day").orderBy(*order)
+    flagged = (tf.join(days, ["tailnum", "_day"])
+               .withColumn("_rn", F.row_number().over(w))
+               .withColumn("_start", F.when(basic | ((F.col("_rn") == 1) & F.col("_is_first_day")), 1).otherwise(0)))
+    chained = flagged.withColumn(
+        "_chain", F.col("_prior") + F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return (chained.groupBy("tailnum", "_chain")
             .agg(F.min("dep_scheduled_ts").alias("start_ts"), F.max("dep_scheduled_ts").alias("end_ts"),
                  F.count(F.lit(1)).alias("flights"),

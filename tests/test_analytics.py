@@ -209,3 +209,20 @@ def test_streaks_cross_days(spark):
                                     "flightnum int, isdelayed boolean")
     (r,) = rotations.delay_streaks(u).collect()
     assert (r.flights, r.delayed, r.longest_streak) == (9, 7, 5)
+
+
+def test_chains_cross_days(spark):
+    import datetime as dt
+
+    # Made-up flights of one aircraft: the first flight already carries late-aircraft delay,
+    # and a chain continues from the last flight of day 1 into day 2.
+    rows = [("N1", dt.datetime(2008, 1, 1, 6), 5, 10), ("N1", dt.datetime(2008, 1, 1, 9), 7, 20),
+            ("N1", dt.datetime(2008, 1, 1, 20), 0, 30), ("N1", dt.datetime(2008, 1, 2, 6), 4, 40),
+            ("N1", dt.datetime(2008, 1, 2, 9), 0, 50)]
+    u = spark.createDataFrame(
+        [(t, ts, "AAA", "BBB", i, late, arr) for i, (t, ts, late, arr) in enumerate(rows)],
+        "tailnum string, dep_scheduled_ts timestamp_ntz, origin string, dest string, flightnum int, "
+        "lateaircraftdelay int, arrdelay int")
+    got = sorted(tuple(r) for r in rotations.propagation_chains(u).collect())
+    assert got == [("N1", dt.datetime(2008, 1, 1, 6), dt.datetime(2008, 1, 1, 9), 2, 12, 30),
+                   ("N1", dt.datetime(2008, 1, 1, 20), dt.datetime(2008, 1, 2, 6), 2, 4, 70)]
