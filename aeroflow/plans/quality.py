@@ -93,3 +93,41 @@ def landing_partition_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return (raw.select(landing_day().alias("landing_date"), lenient_int("year").alias("year"),
                        lenient_int("month").alias("month"))
             .groupBy("landing_date", "year", "month").agg(_n().alias("rows")))
+
+
+# ---------------------------------------------------------------- the same reports in DuckDB SQL, for tests
+
+def _duck_int(c: str) -> str:
+    from aeroflow.plans.batch import _duck_int as lenient
+
+    return lenient(c)
+
+
+# Raw codes, trimmed and upper-cased, that the airport table does not know.
+UNKNOWN_AIRPORT_CODES_SQL = """
+SELECT role, code, count(*) AS rows
+FROM (SELECT 'origin' AS role, upper(trim(origin, ' ')) AS code FROM flight_records
+      UNION ALL SELECT 'dest', upper(trim(dest, ' ')) FROM flight_records)
+WHERE code IS NOT NULL AND code <> '' AND code NOT IN (SELECT iata FROM airports)
+GROUP BY ALL"""
+
+# Raw carrier codes, trimmed and upper-cased, that the carrier table does not know.
+UNKNOWN_CARRIER_CODES_SQL = """
+SELECT upper(trim(uniquecarrier, ' ')) AS code, count(*) AS rows FROM flight_records
+WHERE upper(trim(uniquecarrier, ' ')) <> '' AND upper(trim(uniquecarrier, ' ')) NOT IN (SELECT code FROM carriers)
+GROUP BY ALL"""
+
+# Year, month and day combinations that form no calendar date.
+IMPOSSIBLE_FLIGHT_DATES_SQL = f"""
+SELECT year, month, dayofmonth, count(*) AS rows
+FROM (SELECT {_duck_int('year')} AS year, {_duck_int('month')} AS month, {_duck_int('dayofmonth')} AS dayofmonth
+      FROM flight_records)
+WHERE (CASE WHEN year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND dayofmonth BETWEEN 1 AND 31
+            THEN TRY_CAST(printf('%04d-%02d-%02d', year, month, dayofmonth) AS DATE) END) IS NULL
+GROUP BY ALL"""
+
+# Year-month partitions touched by each UTC landing day.
+LANDING_PARTITION_MAP_SQL = f"""
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_date, {_duck_int('year')} AS year,
+       {_duck_int('month')} AS month, count(*) AS rows
+FROM flight_records GROUP BY ALL"""

@@ -226,3 +226,11 @@ def test_chains_cross_days(spark):
     got = sorted(tuple(r) for r in rotations.propagation_chains(u).collect())
     assert got == [("N1", dt.datetime(2008, 1, 1, 6), dt.datetime(2008, 1, 1, 9), 2, 12, 30),
                    ("N1", dt.datetime(2008, 1, 1, 20), dt.datetime(2008, 1, 2, 6), 2, 4, 70)]
+
+
+@pytest.mark.parametrize("name", ["unknown_airport_codes", "unknown_carrier_codes", "impossible_flight_dates",
+                                  "landing_partition_map"])
+def test_quality_reports_match_sql(spark, odd_dir, name):
+    from aeroflow.plans import quality
+
+    assert_same_rows(getattr(quality, name)(spark, odd_dir), duck(odd_dir, getattr(quality, name.upper() + "_SQL")))
