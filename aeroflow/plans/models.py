@@ -11,7 +11,7 @@ step collects flights to the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from aeroflow.operators.joins import small_side
 from aeroflow.plans.analytics import flights
-from aeroflow.session import read_table, shared_dir
+from aeroflow.session import fresh_dir, read_table, shared_dir
 
 CATEGORICAL = ["uniquecarrier", "origin", "dest"]
 DEFAULT_CUTOFF = "2008-07-01"
@@ -67,6 +67,18 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved(model: PipelineModel, name: str) -> PipelineModel:
+    """Save a fitted model to a fresh folder under the checkpoint folder and load it back.
+
+    The loaded model is what scores: it carries no training summary (which
+    holds the training DataFrame), so the scoring tasks stay small and
+    serializable, and the saved copy can score later batches.
+    """
+    path = fresh_dir(SparkSession.getActiveSession(), name)
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def split_by_date(df: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
     before = F.col("flightdate") < F.to_date(F.lit(cutoff))
     return df.filter(before), df.filter(~before)
@@ -84,7 +96,7 @@ def delay_classifier(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_C
     u = flights(spark, data_dir)
     feats = materialized(departure_features(u, read_table(spark, data_dir, "airports")))
     train, test = split_by_date(feats, cutoff)
-    model = train_delay_classifier(train)
+    model = saved(train_delay_classifier(train), "delay_classifier")
     scored = model.transform(test.withColumn("label", F.col("isdelayed").cast("double")))
     p_late = vector_to_array(F.col("probability"))[1]
     return scored.select("flightdate", "flightnum", "origin", "dest", "uniquecarrier", "isdelayed",
@@ -99,7 +111,8 @@ def arrival_delay_regression(spark: SparkSession, data_dir: str, cutoff: str = D
     train, test = split_by_date(feats, cutoff)
     lr = LinearRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.1)
     stages = _feature_stages(["distance_d", "origin_lat", "origin_lon"])
-    model = Pipeline(stages=[*stages, lr]).fit(train.withColumn("label", F.col("arrdelay").cast("double")))
+    model = saved(Pipeline(stages=[*stages, lr]).fit(train.withColumn("label", F.col("arrdelay").cast("double"))),
+                  "arrival_delay_regression")
     scored = model.transform(test)
     return scored.select("flightdate", "flightnum", "origin", "dest", "uniquecarrier", "arrdelay",
                          F.col("prediction").alias("predicted_arrdelay"))
@@ -127,6 +140,6 @@ def route_delay_clusters(spark: SparkSession, data_dir: str, k: int = 6, seed: i
     asm = VectorAssembler(inputCols=dims, outputCol="profile")
     scale = StandardScaler(inputCol="profile", outputCol="features", withMean=True, withStd=True)
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")
-    model = Pipeline(stages=[asm, scale, km]).fit(prof)
+    model = saved(Pipeline(stages=[asm, scale, km]).fit(prof), "route_delay_clusters")
     return (model.transform(prof)
             .select("origin", "dest", F.col("cluster").cast("int").alias("cluster"), "flights", "avg_arrdelay"))
