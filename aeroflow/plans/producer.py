@@ -100,3 +100,30 @@ def rule_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"))
             .withColumn("agree", (F.col("batch_pass") == F.col("producer_pass"))
                         & (F.col("producer_pass") == (F.col("consumer_outcome") == F.lit("processed")))))
+
+
+# ---------------------------------------------------------------- the same counts in DuckDB SQL, for tests
+
+_NUMBER = r"'^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$'"
+
+
+def _duck_number(c: str) -> str:
+    return f"CASE WHEN regexp_matches({c}, {_NUMBER}) THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+
+
+_GOOD = (f"coalesce({_duck_number('distance')} > 0 AND {_duck_number('arrdelay')} IS NOT NULL "
+         f"AND {_duck_number('depdelay')} IS NOT NULL, false)")
+
+# Producer gate counts for January 2008.
+PRODUCER_QUALITY_COUNTS_SQL = f"""
+SELECT count(*) AS total, count(*) FILTER (WHERE {_GOOD}) AS good, count(*) FILTER (WHERE NOT {_GOOD}) AS bad
+FROM flight_records WHERE {_duck_number('year')} = 2008 AND {_duck_number('month')} = 1"""
+
+# Producer gate counts for every year and month.
+MONTHLY_QUALITY_GATE_SQL = f"""
+SELECT year, month, count(*) AS total, count(*) FILTER (WHERE good) AS good,
+       count(*) FILTER (WHERE NOT good) AS bad
+FROM (SELECT CAST(trunc({_duck_number('year')}) AS INTEGER) AS year,
+             CAST(trunc({_duck_number('month')}) AS INTEGER) AS month, {_GOOD} AS good
+      FROM flight_records)
+WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY ALL"""

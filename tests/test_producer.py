@@ -95,3 +95,10 @@ def test_publish_reports_count_and_keeps_key_order(spark, small_dir, tmp_path):
 def test_produce_then_monitor_sums_to_events(spark, small_dir):
     got = P.produce_then_monitor(spark, small_dir)
     assert got.agg(F.sum("records")).first()[0] == P.produce_events(spark, small_dir).count()
+
+
+def test_gate_sql(spark, odd_dir):
+    from tests.conftest import assert_same_rows, duck
+
+    assert_same_rows(P.producer_quality_counts(spark, odd_dir), duck(odd_dir, P.PRODUCER_QUALITY_COUNTS_SQL))
+    assert_same_rows(P.monthly_quality_gate(spark, odd_dir), duck(odd_dir, P.MONTHLY_QUALITY_GATE_SQL))
