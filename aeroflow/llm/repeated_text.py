@@ -181,7 +181,7 @@ def _cut_out(docs: DataFrame, marks: DataFrame) -> DataFrame:
             keys, ids, starts, bodies = [], [], [], []
             for row, (doc, runs) in enumerate(zip(batch["doc_id"].to_pylist(), batch["runs"].to_pylist())):
                 text = data[ends[row]:ends[row + 1]]
-                for r in runs:
+                for r in runs or ():
                     start, count = _unpack(r["run"])
                     if r["fate"] == _SORT:
                         found = [(r["key"], start, count)]
@@ -199,7 +199,10 @@ def _cut_out(docs: DataFrame, marks: DataFrame) -> DataFrame:
 
     wanted = marks.filter(F.col("fate") != _REPEATED).groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "run", "fate")).alias("runs"))
-    return docs.join(wanted, "doc_id").mapInArrow(cut, "key long, doc_id long, start long, body binary")
+    # An outer join, as in the last step, lets both share one exchange of the texts.
+    joined = docs.join(wanted, "doc_id", "left").select(
+        "doc_id", F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"), "runs")
+    return joined.mapInArrow(cut, "key long, doc_id long, start long, body binary")
 
 
 def _sort_buckets(pieces: DataFrame) -> DataFrame:
