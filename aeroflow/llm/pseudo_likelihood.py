@@ -30,7 +30,7 @@ from aeroflow.session import read_table
 SIDE, OTHERS = 32, 64
 WIDTH = 16
 REACH = 4
-STEP_WORDS = 8192
+STEP_WORDS = 2048
 
 Network = dict[str, np.ndarray]
 

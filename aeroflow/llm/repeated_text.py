@@ -121,7 +121,7 @@ def equal_strings(bodies: list[bytes], length: int = LENGTH) -> tuple[np.ndarray
     return body[shared], offset[shared], bucket[shared]
 
 
-def _find_runs(docs: DataFrame) -> DataFrame:
+def _find_runs(docs: DataFrame, crowd: int) -> DataFrame:
     """Runs of all documents, with equal ones of a slice already settled."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,13 +134,13 @@ def _find_runs(docs: DataFrame) -> DataFrame:
             key, content, start, count = (np.concatenate(x) for x in list(zip(*rows))[:4])
             doc = np.repeat([r[4] for r in rows], [len(r[0]) for r in rows])
             run = _pack(start, count)
-            fate = sort_out(key, content, doc, run, np.zeros(len(key), np.int64), CROWD_IN_SLICE)
+            fate = sort_out(key, content, doc, run, np.zeros(len(key), np.int64), crowd)
             fate[(fate == -1) | (fate == _SORT)] = _COMPARE
             # Of a crowd only some runs need to tell the bucket of it; settled runs go anywhere.
-            crowd = np.flatnonzero(fate == _SORT_ALONE)
+            alone = np.flatnonzero(fate == _SORT_ALONE)
             settled = fate == _REPEATED
-            if len(crowd):
-                order = crowd[np.argsort(key[crowd], kind="stable")]
+            if len(alone):
+                order = alone[np.argsort(key[alone], kind="stable")]
                 k = key[order]
                 begin = np.flatnonzero(np.append(True, k[1:] != k[:-1]))
                 place = np.arange(len(k)) - np.repeat(begin, np.diff(np.append(begin, len(k))))
@@ -153,7 +153,7 @@ def _find_runs(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(find, "key long, content long, doc_id long, run long, fate long")
 
 
-def _settle(runs: DataFrame) -> DataFrame:
+def _settle(runs: DataFrame, crowd: int) -> DataFrame:
     """Runs that are repeated or have to be sorted, with their bucket."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +163,7 @@ def _settle(runs: DataFrame) -> DataFrame:
             unsettled = fate < 4
             fate[~unsettled] -= 4
             if unsettled.any():
-                fate[unsettled] = sort_out(*(x[unsettled] for x in (key, content, doc, run, fate)), CROWD)
+                fate[unsettled] = sort_out(*(x[unsettled] for x in (key, content, doc, run, fate)), crowd)
             keep = fate > 0
             yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (doc, key, run, fate)],
                                              ["doc_id", "key", "run", "fate"])
@@ -231,10 +231,13 @@ def covered_spans(runs: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return np.stack([start[new], end[np.append(new[1:], True)[:len(start)]]], axis=1)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the bytes left of every document (``kept``), its size and what was removed."""
+def remove_repeats(docs: DataFrame, crowd_in_slice: int = CROWD_IN_SLICE, crowd: int = CROWD) -> DataFrame:
+    """``doc_id``, the bytes left of every document (``kept``), its size and what was removed.
+
+    The crowd limits decide where the work is done, never what is removed.
+    """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marks = _settle(_find_runs(docs)).checkpoint()
+    marks = _settle(_find_runs(docs, crowd_in_slice), crowd).checkpoint()
     late = _sort_buckets(_cut_out(docs, marks))
     removed = (marks.filter(F.col("fate") == _REPEATED).select("doc_id", "run").union(late)
                .groupBy("doc_id").agg(F.collect_list("run").alias("runs")))
