@@ -51,7 +51,11 @@ def decode_events(df: DataFrame, data: str = "data") -> DataFrame:
 
 
 def parse_payloads(df: DataFrame) -> DataFrame:
-    """Add ``payload`` (VARIANT, NULL unless the text is exactly one JSON value) and ``kind``."""
+    """Add ``payload`` (VARIANT, NULL unless the text is exactly one JSON value) and ``kind``.
+
+    Of a repeated key in an object the last value counts.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (df.withColumn("_wrapped", P.wrap_for_parse(F.col("payload_text")))
               .withColumn("payload", P.single_value(F.col("_wrapped")))
               .drop("_wrapped")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +96,16 @@ def copy_raw_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- upsert
 
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def merge_landing(spark: SparkSession, landing_raw: DataFrame, table_path: str,
                   table_exists: bool) -> None:
     """Merge one landing's raw rows into the stored processed table by flight key.
@@ -146,7 +157,7 @@ def run_upsert(spark: SparkSession, raw: DataFrame, table_path: str,
     landing of a key wins either way.
     """
     edges = [None, *boundaries, None]
-    exists = False
+    exists = _stored(spark, table_path) is not None
     for lo, hi in zip(edges[:-1], edges[1:]):
         part = raw
         if lo is not None:
@@ -171,13 +182,6 @@ def upsert_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 INCREMENTAL_KEY = [*S.PARTITION_COLUMNS, *S.FLIGHT_KEY]
 
 
-def _ledger_days(spark: SparkSession, ledger_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(ledger_path)
-    except Exception:
-        return None
-
-
 def rebuild_touched_partitions(spark: SparkSession, raw: DataFrame, first_day, last_day,
                                out_path: str) -> None:
     """Rebuild every partition holding a row landed from ``first_day`` to ``last_day``.
@@ -214,7 +218,7 @@ def run_incremental(spark: SparkSession, raw: DataFrame, out_path: str, ledger_p
     unrecorded run, which rebuilds the same partitions from the same rows.
     """
     days = raw.select(landing_day().alias("landing_date")).distinct()
-    done = _ledger_days(spark, ledger_path)
+    done = _stored(spark, ledger_path)
     if done is not None:
         days = days.join(done, "landing_date", "left_anti")
     first = F.to_date(F.lit(initial_before))

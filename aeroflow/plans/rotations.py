@@ -50,9 +50,8 @@ def turnarounds(u: DataFrame) -> DataFrame:
             .select("tailnum", "dep_scheduled_ts", "origin", "dest", "flightnum",
                     prev_dest.alias("prev_dest"), prev_ts.alias("prev_dep_scheduled_ts"))
             .withColumn("gap_minutes",
-                        F.floor((F.unix_micros(F.col("dep_scheduled_ts").cast("timestamp"))
-                                 - F.unix_micros(F.col("prev_dep_scheduled_ts").cast("timestamp")))
-                                / F.lit(60_000_000)).cast("bigint"))
+                        # Local times are subtracted as written, whatever the session time zone.
+                        F.expr("CAST(CAST(dep_scheduled_ts - prev_dep_scheduled_ts AS INTERVAL MINUTE) AS BIGINT)"))
             .withColumn("same_airport", F.col("prev_dest") == F.col("origin")))
 
 

@@ -26,6 +26,8 @@ def build_session(app_name: str = "aeroflow", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if master and master.startswith("local"):
         builder = builder.config("spark.driver.memory", "8g")

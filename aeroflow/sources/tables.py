@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,16 +38,24 @@ def read_raw_csv(spark: SparkSession, path: str, columns: Sequence[str] = tuple(
     return df.select(*[F.col(f"`{lowered[c]}`").alias(c) for c in columns])
 
 
+def _check_folder(spark: SparkSession, name: str, path: str) -> None:
+    """Refuse a table name that stands for another folder."""
+    known = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first()["data_type"]
+    if urlsplit(known).path.rstrip("/") != urlsplit(path).path.rstrip("/"):
+        raise ValueError(f"table {name} is registered for {known}, not {path}")
+
+
 def register_raw_table(spark: SparkSession, database: str, table: str, path: str) -> DataFrame:
     """Create the database if missing and register a CSV folder with inferred types.
 
-    Registration is idempotent: an existing table of that name is kept.
+    Registration is idempotent: an existing table of that name and folder is kept.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
     if not spark.catalog.tableExists(f"{database}.{table}"):
         spark.catalog.createTable(f"{database}.{table}", path=path, source="csv",
                                   header="true", inferSchema="true")
+    _check_folder(spark, name, path)
     return spark.table(name)
 
 
@@ -61,6 +70,7 @@ def register_processed_table(spark: SparkSession, database: str, table: str, pat
     full = f"{database}.{table}"
     if not spark.catalog.tableExists(full):
         spark.catalog.createTable(full, path=path, source=fmt)
+    _check_folder(spark, full, path)
     spark.catalog.recoverPartitions(full)
     spark.catalog.refreshTable(full)
     return spark.table(full)
