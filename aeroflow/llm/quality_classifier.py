@@ -61,7 +61,7 @@ def votes(batch: pa.RecordBatch) -> np.ndarray:
     size = np.diff(offsets)
     space = np.append(32, data[:-1]) <= 32
     # Function words are short in many languages; a text of 20 words or more has some.
-    short = (data > 64) & space & np.append(data[3:] <= 44, [False] * min(3, len(data)))[:len(data)]
+    short = (data > 64) & space & np.append(data[3:] <= 44, np.zeros(3, bool))[:len(data)]
     flagged = (
         share(capital, _per_row(kinds == 97, offsets) + _per_row(capital, offsets)) > 0.3,
         share(np.isin(data, np.frombuffer(b"#$%&*<>@^~", np.uint8)), size) > 0.02,
@@ -127,18 +127,28 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray | None:
             hashed = _features(data)
             rows = [np.append(np.bincount(hashed[a:b], minlength=FEATURES - 1) / max(1, b - a), r / max(1, n))
                     for a, b, n, r in zip(offsets[:-1], offsets[1:], n_words, again)]
+            places = [np.flatnonzero(r) for r in rows]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([np.sqrt(r).astype("<f2").tobytes() for r in rows]), pa.array([label[v] for v in votes(batch).tolist()])],
-                ["features", "bad"])
+                [pa.array([p.astype("<u2").tobytes() for p in places], pa.binary()),
+                 pa.array([np.sqrt(r[p]).astype("<f4").tobytes() for r, p in zip(rows, places)], pa.binary()),
+                 pa.array([label[v] for v in votes(batch).tolist()])], ["places", "values", "bad"])
 
     share = min(1.0, sample / int(patterns[:, 1].sum()))
     chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(share * (1 << 30))
-    rows = (docs.filter(chosen | F.lit(share == 1.0)).select("text").mapInArrow(describe, "features binary, bad double")
+    rows = (docs.filter(chosen | F.lit(share == 1.0)).select("text").mapInArrow(describe, "places binary, values binary, bad double")
             .limit(2 * sample).toArrow())
     if not rows.num_rows:
         return None
-    features = np.frombuffer(b"".join(rows["features"].to_pylist()), "<f2").reshape(-1, FEATURES).astype(np.float32)
-    return _train(features, rows["bad"].to_numpy().astype(np.float32))
+    places = [np.frombuffer(p, "<u2") for p in rows["places"].to_pylist()]
+    # Few of the patterns occur; only those take part.
+    used, column = np.unique(np.concatenate(places), return_inverse=True)
+    features = np.zeros((len(places), len(used)), np.float32)
+    features[np.repeat(np.arange(len(places)), [len(p) for p in places]), column] = np.frombuffer(
+        b"".join(rows["values"].to_pylist()), "<f4")
+    learned = _train(features, rows["bad"].to_numpy().astype(np.float32))
+    weights = np.zeros(FEATURES + 1, np.float32)
+    weights[used], weights[-1] = learned[:-1], learned[-1]
+    return weights
 
 
 def score(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
