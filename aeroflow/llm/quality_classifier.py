@@ -30,6 +30,8 @@ FEATURES = 4096
 #: A labeller is taken to flag at most this share of good texts.  Without the limit, two labellers that
 #: flag the same kind of bad text could pass as the only signs of one.
 MOST_FALSE_FLAGS = 0.002
+#: Bytes of text looked at together; a task holds some forty times as much.
+SLICE = 1 << 20
 LABELLERS = ("capitals", "symbols", "exclamations", "table", "repeated_words", "few_short_words")
 
 _KIND = np.arange(256)
@@ -111,7 +113,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray | None:
     """Weights of the linear model, or None without documents."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE):
             yield pa.RecordBatch.from_arrays([pa.array(votes(batch))], ["votes"])
 
     # At most one row per combination of votes comes back.
@@ -122,7 +124,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray | None:
     label = dict(zip(patterns[:, 0].tolist(), bad.tolist()))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE):
             data, offsets, n_words, again = _texts(batch)
             hashed = _features(data)
             rows = [np.append(np.bincount(hashed[a:b], minlength=FEATURES - 1) / max(1, b - a), r / max(1, n))
@@ -158,7 +160,7 @@ def score(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
     columns = [f for f in docs.schema if f.name != "quality"]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE):
             data, offsets, n_words, again = _texts(batch)
             quality = np.zeros(batch.num_rows)
             hashed = _features(data)
