@@ -221,9 +221,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
 
 def one_per_class(docs: DataFrame) -> DataFrame:
-    """The first document of every class of near duplicates, with all its columns."""
+    """The first document of every class of near duplicates, with all its columns.
+
+    Rows that repeat both id and text stay once; rows without an id all stay.
+    """
     others = near_duplicates(docs).filter("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").union(once).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

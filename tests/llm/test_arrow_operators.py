@@ -130,6 +130,16 @@ def test_similarity_join(spark):
     assert similarity_join.near_duplicates(empty).count() == 0
 
 
+def test_one_document_of_a_class_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [("x", 3, text), ("y", 3, text), ("x", 5, text + " end"), ("x", 8, None), ("x", 8, None), ("x", 9, "other"),
+            ("x", None, "no id"), ("x", None, "no id")]
+    docs = spark.createDataFrame(rows, "n string, doc_id long, text string")
+    kept = similarity_join.one_per_class(docs)
+    assert kept.columns == docs.columns
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["3", "8", "9", "None", "None"]
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(40) if i % 10] + [(100, 5), (7, 7), (3, 2)]
     got = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
