@@ -113,29 +113,28 @@ def merge_landing(spark: SparkSession, landing_raw: DataFrame, table_path: str,
     The stored table keeps the provenance columns, so the winner of a key is
     always the row with the greatest (landed_at, landed_file, line_no) among
     the stored row and the landing's rows; rows failing the quality filter
-    never replace a kept row.  Only partitions holding a landed row, or a
-    stored row whose NULL-date key the landing repeats, are read (the semi
-    join lets Spark prune partitions) and rewritten.  Applying a landing twice
-    leaves the table unchanged.
+    never replace a kept row.  The table is partitioned by the month of the
+    flight date (0 without one), so all versions of a key share a partition,
+    and only partitions the landing reaches are read and rewritten.  Applying a
+    landing twice leaves the table unchanged.
     """
     new = C.clean_flights(landing_raw, keep=S.PROVENANCE_COLUMNS)
     if not table_exists:
-        tables.write_partitioned(new, table_path)
+        tables.write_partitioned(new.withColumn("flight_month", flight_month()), table_path, by=["flight_month"])
         return
-    stored = spark.read.parquet(table_path).select(*S.PROCESSED_COLUMNS, *S.PROVENANCE_COLUMNS)
-    parts = new.select("year", "month")
-    null_date_keys = new.filter(F.col("flightdate").isNull()).select(*S.FLIGHT_KEY).distinct()
-    cond = [stored[c].eqNullSafe(null_date_keys[c]) for c in S.FLIGHT_KEY]
-    parts = parts.unionByName(
-        stored.filter(F.col("flightdate").isNull()).join(null_date_keys, cond, "left_semi")
-              .select("year", "month")).distinct()
-    pcond = [stored["year"].eqNullSafe(parts["year"]), stored["month"].eqNullSafe(parts["month"])]
-    touched = stored.join(parts, pcond, "left_semi")
+    months = new.select(flight_month().alias("flight_month")).distinct()
+    touched = (spark.read.parquet(table_path).join(months, "flight_month", "left_semi")
+               .select(*S.PROCESSED_COLUMNS, *S.PROVENANCE_COLUMNS))
     merged = C.dedupe_flights(touched.unionByName(new), S.FLIGHT_KEY, C.latest_landing_first(),
                               month_buckets=write_buckets(spark))
     # Materialise before overwriting partitions of the table being read.
-    merged = merged.checkpoint(eager=True)
-    tables.write_partitioned(merged, table_path)
+    merged = merged.withColumn("flight_month", flight_month()).checkpoint(eager=True)
+    tables.write_partitioned(merged, table_path, by=["flight_month"])
+
+
+def flight_month():
+    """Month of the flight date as a number such as 200801, 0 without a date."""
+    return F.coalesce(F.year("flightdate") * 100 + F.month("flightdate"), F.lit(0))
 
 
 def landing_day(col: str = "landed_at"):

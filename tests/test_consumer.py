@@ -135,7 +135,8 @@ def test_replayed_micro_batch_replaces_its_output(spark, small_dir, tmp_path):
     sinks.process(b, 0)
     sinks.process(b, 0)
     assert M.read_sink(spark, sinks, "outcomes").count() == Q.monitor_events_of(b).count()
-    assert M.read_sink(spark, sinks, "quarantine").count() == V.quarantine_lines(Q.judged_records(b)).count()
+    lines = V.quarantine_lines(Q.judged_records(b)).select("batch_id", "item_index").distinct()
+    assert M.read_sink(spark, sinks, "quarantine").count() == lines.count()
 
 
 def test_exactly_once_drops_redelivered_batches(spark, mid_dir):

@@ -37,6 +37,17 @@ def test_second_upsert_keeps_stored_rows(spark, small_dir):
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
 
+def test_landing_again_without_a_date_replaces_the_stored_row(spark, small_dir):
+    # Made up for the test: months that don't exist.
+    raw = read_table(spark, small_dir, "flight_records")
+    values = {"month": F.lit("13"), "distance": F.lit("100"), "arrdelay": F.lit("5"), "depdelay": F.lit("5")}
+    one = spark.createDataFrame([raw.first()], raw.schema).withColumns(values)
+    path = fresh_dir(spark, "no-date-upsert") + "/table"
+    batch.run_upsert(spark, one, path, [])
+    later = one.withColumn("month", F.lit("14")).withColumn("landed_at", F.expr("landed_at + INTERVAL 1 DAY"))
+    assert [r["month"] for r in batch.run_upsert(spark, later, path, []).collect()] == [14]
+
+
 def test_turnaround_gap_ignores_the_session_time_zone(spark, small_dir):
     gaps = lambda: rotations.tail_turnarounds(spark, small_dir).agg(F.sum("gap_minutes"), F.count("gap_minutes")).first()
     expected = gaps()
