@@ -85,12 +85,13 @@ def _sketches(docs: DataFrame, choose: float) -> DataFrame:
 
 def _buckets(texts: DataFrame) -> DataFrame:
     """``path`` and ``text`` of all buckets of two or more texts, after splitting large diverse ones."""
-    rows = texts.select("text", "chosen", F.explode("chosen").alias("path"))
+    # Only texts of split buckets need their chosen shingles again; the others carry just the first one.
+    first = F.array_min("chosen").alias("first")
+    rows = texts.select("text", first, F.explode("chosen").alias("path"))
     done = None
     for depth in range(DEPTH + 1):
         # Similar texts mostly choose the same first shingle; texts that only share a passage don't.
-        sizes = rows.groupBy("path").agg(F.count("*").alias("n"), F.approx_count_distinct(
-            F.array_min("chosen")).alias("kinds")).filter("n > 1")
+        sizes = rows.groupBy("path").agg(F.count("*").alias("n"), F.approx_count_distinct("first").alias("kinds")).filter("n > 1")
         split = (F.col("n") > SPLIT) & (F.col("kinds") > 0.5 * F.col("n")) & F.lit(depth < DEPTH)
         rows = rows.join(sizes.select("path", split.alias("split")), "path").checkpoint()
         ready = rows.filter("NOT split").select("path", "text")
@@ -99,8 +100,20 @@ def _buckets(texts: DataFrame) -> DataFrame:
         if depth == DEPTH or rows.isEmpty():
             return done
         ranked = F.sort_array(F.transform("chosen", lambda s: F.struct(F.xxhash64(s, "path").alias("o"), s.alias("s"))))
-        rows = rows.select("text", "chosen", F.explode(F.slice(ranked, 1, BRANCHES)).alias("next"), "path").select(
-            "text", "chosen", F.xxhash64("path", "next.s").alias("path"))
+        rows = (rows.select("text", "path").join(texts, "text")
+                .select("text", first, F.explode(F.slice(ranked, 1, BRANCHES)).alias("next"), "path")
+                .select("text", "first", F.xxhash64("path", "next.s").alias("path")))
+
+
+def _pack(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of every hash, which tell the shingles of one bucket apart in three quarters of the space."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
 
 
 def _compare(sets: list[np.ndarray], paths: list[np.ndarray], path: int, similarity: float,
@@ -152,7 +165,7 @@ def _links(members: DataFrame, similarity: float) -> DataFrame:
                 if len(once) < 2:
                     continue
                 rows = table.take(once)
-                sets = [np.frombuffer(s, U64) for s in rows["shingles"].to_pylist()]
+                sets = [_unpack(s) for s in rows["shingles"].to_pylist()]
                 paths = [np.array(p) for p in rows["paths"].to_pylist()]
                 side = rows["side"].to_numpy()
                 first = np.flatnonzero(side == 0)
@@ -194,7 +207,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
     def add_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "body"):
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch["body"])], pa.binary())
+            sets = pa.array([_pack(s) for s in shingle_sets(batch["body"])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["text"], batch["paths"], batch["buckets"], sets],
                                              ["text", "paths", "buckets", "shingles"])
 
