@@ -21,7 +21,9 @@ string, so no task has to hold it.  Equal runs of one slice of documents are
 merged before they are sent, so many copies of a text stay few rows.
 
 Texts are taken as UTF-8; NULL is empty.  Documents without text, or shorter
-than ``LENGTH``, stay as they are.
+than ``LENGTH``, stay as they are.  Every row is a document of its own: rows
+with the same id follow each other as they were read, and rows without an id
+come after all others, so the first of several equal rows keeps its text.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroflow.llm.arrow_text import PIECE, U64, RollingHash, mix, text_slices, utf8, whole_groups
-from aeroflow.session import read_table
+from aeroflow.session import fresh_dir, read_table
 
 LENGTH = 100
 GRAM = 32
@@ -76,10 +78,35 @@ def anchored_runs(text: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> t
     return tuple(np.concatenate(x) for x in zip(*found)) if found else tuple(np.zeros(0, d) for d in (U64, U64, int, int))
 
 
-def sort_out(key: np.ndarray, content: np.ndarray, doc: np.ndarray, run: np.ndarray,
+def _place_documents(docs: DataFrame) -> DataFrame:
+    """``id``, ``copy`` and ``text`` of all rows; the first two are unique together and give the order of documents.
+
+    ``copy`` is 0 for an id that occurs once and -1 for rows without an id.  Only rows that
+    their id does not tell apart are written, with a number that then stays the same in every pass.
+    """
+    spark = docs.sparkSession
+    docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    shared, numbered = fresh_dir(spark, "shared-ids"), fresh_dir(spark, "numbered-documents")
+    (docs.filter("id IS NOT NULL").groupBy("id").count().filter("count > 1").select("id", F.lit(True).alias("shared"))
+     .write.mode("overwrite").parquet(shared))
+    marked = docs.join(spark.read.parquet(shared), "id", "left")
+    number = F.monotonically_increasing_id() + 1
+    (marked.filter("id IS NULL OR shared").select("id", "text", number.alias("number"))
+     .select(F.coalesce("id", "number").alias("id"), F.when(F.col("id").isNull(), -1).otherwise(F.col("number")).alias("copy"), "text")
+     .write.mode("overwrite").parquet(numbered))
+    return marked.filter("id IS NOT NULL AND shared IS NULL").select("id", F.lit(0).cast("long").alias("copy"), "text").union(
+        spark.read.parquet(numbered))
+
+
+def _order(doc: np.ndarray, copy: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sort keys, the last one first, that put documents in order."""
+    return (copy, doc, copy < 0) if copy.any() else (doc,)
+
+
+def sort_out(key: np.ndarray, content: np.ndarray, doc: np.ndarray, copy: np.ndarray, run: np.ndarray,
              fate: np.ndarray, crowd: int) -> np.ndarray:
     """New fate of every run, given all runs of its bucket; -1 for runs that have no equal strings elsewhere."""
-    order = np.lexsort((run, doc, content, key))
+    order = np.lexsort((run, *_order(doc, copy), content, key))
     k, c = key[order], content[order]
     new_key = np.append(True, k[1:] != k[:-1])
     new_run = new_key | np.append(True, c[1:] != c[:-1])
@@ -127,14 +154,14 @@ def _find_runs(docs: DataFrame, crowd: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             data, ends = utf8(batch["text"])
-            ids = batch["doc_id"].to_numpy()
-            rows = [(*anchored_runs(data[a:b]), i) for a, b, i in zip(ends[:-1], ends[1:], ids) if b - a >= LENGTH]
+            rows = [(*anchored_runs(data[a:b]), i) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if b - a >= LENGTH]
             if not rows:
                 continue
             key, content, start, count = (np.concatenate(x) for x in list(zip(*rows))[:4])
-            doc = np.repeat([r[4] for r in rows], [len(r[0]) for r in rows])
+            row = np.repeat([r[4] for r in rows], [len(r[0]) for r in rows])
+            doc, copy = batch["id"].to_numpy()[row], batch["copy"].to_numpy()[row]
             run = _pack(start, count)
-            fate = sort_out(key, content, doc, run, np.zeros(len(key), np.int64), crowd)
+            fate = sort_out(key, content, doc, copy, run, np.zeros(len(key), np.int64), crowd)
             fate[(fate == -1) | (fate == _SORT)] = _COMPARE
             # Of a crowd only some runs need to tell the bucket of it; settled runs go anywhere.
             alone = np.flatnonzero(fate == _SORT_ALONE)
@@ -145,12 +172,12 @@ def _find_runs(docs: DataFrame, crowd: int) -> DataFrame:
                 begin = np.flatnonzero(np.append(True, k[1:] != k[:-1]))
                 place = np.arange(len(k)) - np.repeat(begin, np.diff(np.append(begin, len(k))))
                 settled[order[place >= 2]] = True
-            key = np.where(settled, mix(doc.astype(U64) ^ run.astype(U64)), key)
+            key = np.where(settled, mix(doc.astype(U64) ^ mix(copy.astype(U64)) ^ run.astype(U64)), key)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (key.view(np.int64), content.view(np.int64), doc, run, np.where(settled, fate + 4, fate))],
-                ["key", "content", "doc_id", "run", "fate"])
+                [pa.array(x) for x in (key.view(np.int64), content.view(np.int64), doc, run, np.where(settled, fate + 4, fate), copy)],
+                ["key", "content", "id", "run", "fate", "copy"])
 
-    return docs.mapInArrow(find, "key long, content long, doc_id long, run long, fate long")
+    return docs.mapInArrow(find, "key long, content long, id long, run long, fate long, copy long")
 
 
 def _settle(runs: DataFrame, crowd: int) -> DataFrame:
@@ -158,18 +185,19 @@ def _settle(runs: DataFrame, crowd: int) -> DataFrame:
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key", rows=200_000):
-            key, content, doc, run, fate = (table[c].to_numpy() for c in ("key", "content", "doc_id", "run", "fate"))
+            key, content, doc, copy, run, fate = (
+                table[c].to_numpy() for c in ("key", "content", "id", "copy", "run", "fate"))
             fate = fate.copy()
             unsettled = fate < 4
             fate[~unsettled] -= 4
             if unsettled.any():
-                fate[unsettled] = sort_out(*(x[unsettled] for x in (key, content, doc, run, fate)), crowd)
+                fate[unsettled] = sort_out(*(x[unsettled] for x in (key, content, doc, copy, run, fate)), crowd)
             keep = fate > 0
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (doc, key, run, fate)],
-                                             ["doc_id", "key", "run", "fate"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (doc, copy, key, run, fate)],
+                                             ["id", "copy", "key", "run", "fate"])
 
     return runs.repartition("key").sortWithinPartitions("key").mapInArrow(
-        settle, "doc_id long, key long, run long, fate long")
+        settle, "id long, copy long, key long, run long, fate long")
 
 
 def _cut_out(docs: DataFrame, marks: DataFrame) -> DataFrame:
@@ -178,8 +206,8 @@ def _cut_out(docs: DataFrame, marks: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             data, ends = utf8(batch["text"])
-            keys, ids, starts, bodies = [], [], [], []
-            for row, (doc, runs) in enumerate(zip(batch["doc_id"].to_pylist(), batch["runs"].to_pylist())):
+            keys, rows, starts, bodies = [], [], [], []
+            for row, runs in enumerate(batch["runs"].to_pylist()):
                 text = data[ends[row]:ends[row + 1]]
                 for r in runs or ():
                     start, count = _unpack(r["run"])
@@ -190,19 +218,29 @@ def _cut_out(docs: DataFrame, marks: DataFrame) -> DataFrame:
                         found = [(k, start + i, 1) for i, k in enumerate(hashes.tolist())]
                     for k, s, n in found:
                         keys.append(k)
-                        ids.append(doc)
+                        rows.append(row)
                         starts.append(s)
                         bodies.append(text[s:s + n + LENGTH - 1].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(ids, pa.int64()),
+            rows = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch["id"].take(rows), batch["copy"].take(rows),
                                               pa.array(starts, pa.int64()), pa.array(bodies, pa.binary())],
-                                             ["key", "doc_id", "start", "body"])
+                                             ["key", "id", "copy", "start", "body"])
 
-    wanted = marks.filter(F.col("fate") != _REPEATED).groupBy("doc_id").agg(
+    wanted = marks.filter(F.col("fate") != _REPEATED).groupBy("id", "copy").agg(
         F.collect_list(F.struct("key", "run", "fate")).alias("runs"))
     # An outer join, as in the last step, lets both share one exchange of the texts.
-    joined = docs.join(wanted, "doc_id", "left").select(
-        "doc_id", F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"), "runs")
-    return joined.mapInArrow(cut, "key long, doc_id long, start long, body binary")
+    joined = docs.join(wanted, ["id", "copy"], "left").select(
+        "id", "copy", F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"), "runs")
+    return joined.mapInArrow(cut, "key long, id long, copy long, start long, body binary")
+
+
+def _join_neighbours(doc: np.ndarray, copy: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Document and run of all strings that start at the given places."""
+    order = np.lexsort((start, copy, doc))
+    doc, copy, start = doc[order], copy[order], start[order]
+    new = (doc[1:] != doc[:-1]) | (copy[1:] != copy[:-1]) | (start[1:] != start[:-1] + 1) | (start[1:] % PIECE == 0)
+    first = np.flatnonzero(np.append(True, new)[:len(doc)])
+    return doc[first], copy[first], _pack(start[first], np.diff(np.append(first, len(doc))))
 
 
 def _sort_buckets(pieces: DataFrame) -> DataFrame:
@@ -211,16 +249,14 @@ def _sort_buckets(pieces: DataFrame) -> DataFrame:
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key"):
             body, offset, bucket = equal_strings(table["body"].to_pylist())
-            doc, start = table["doc_id"].to_numpy()[body], table["start"].to_numpy()[body] + offset
-            order = np.lexsort((start, doc, bucket))
+            doc, copy, start = (table[c].to_numpy()[body] for c in ("id", "copy", "start"))
+            start = start + offset
+            order = np.lexsort((start, *_order(doc, copy), bucket))
             later = order[1:][bucket[order[1:]] == bucket[order[:-1]]]
-            later = later[np.lexsort((start[later], doc[later]))]
-            doc, start = doc[later], start[later]
-            first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1))[:len(doc)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[first]), pa.array(_pack(start[first], np.diff(np.append(first, len(doc)))))], ["doc_id", "run"])
+                [pa.array(x) for x in _join_neighbours(doc[later], copy[later], start[later])], ["id", "copy", "run"])
 
-    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(sort, "doc_id long, run long")
+    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(sort, "id long, copy long, run long")
 
 
 def covered_spans(runs: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -236,11 +272,11 @@ def remove_repeats(docs: DataFrame, crowd_in_slice: int = CROWD_IN_SLICE, crowd:
 
     The crowd limits decide where the work is done, never what is removed.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = _place_documents(docs)
     marks = _settle(_find_runs(docs, crowd_in_slice), crowd).checkpoint()
     late = _sort_buckets(_cut_out(docs, marks))
-    removed = (marks.filter(F.col("fate") == _REPEATED).select("doc_id", "run").union(late)
-               .groupBy("doc_id").agg(F.collect_list("run").alias("runs")))
+    removed = (marks.filter(F.col("fate") == _REPEATED).select("id", "copy", "run").union(late)
+               .groupBy("id", "copy").agg(F.collect_list("run").alias("runs")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -259,7 +295,8 @@ def remove_repeats(docs: DataFrame, crowd_in_slice: int = CROWD_IN_SLICE, crowd:
                 [batch["doc_id"], pa.array(np.diff(ends)), pa.array(cut), pa.array(spans_of), pa.array(kept, pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(removed, "doc_id", "left").mapInArrow(
+    doc_id = F.when(F.col("copy") >= 0, F.col("id")).alias("doc_id")
+    return docs.join(removed, ["id", "copy"], "left").select(doc_id, "text", "runs").mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

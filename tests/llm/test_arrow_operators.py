@@ -90,6 +90,15 @@ def test_repeated_text(spark):
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_first_of_repeated_rows_keeps_its_text(spark):
+    rng = random.Random(11)
+    text, other = ("".join(rng.choice("abcdefgh ") for _ in range(400)) for _ in range(2))
+    rows = [(7, text), (7, text), (7, other), (9, text + "end"), (2, "short"), (2, "short")]
+    got = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r["doc_id"], bytes(r["kept"]).decode()) for r in got) == sorted(
+        [(7, text), (7, ""), (7, other), (9, "end"), (2, "short"), (2, "short")])
+
+
 def test_crowded_buckets_give_the_same_repeats(spark):
     rng = random.Random(5)
     line = "".join(rng.choice("abcdefgh ") for _ in range(120))
