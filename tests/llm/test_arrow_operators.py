@@ -99,6 +99,15 @@ def test_first_of_repeated_rows_keeps_its_text(spark):
         [(7, text), (7, ""), (7, other), (9, "end"), (2, "short"), (2, "short")])
 
 
+def test_repeated_text_in_rows_without_an_id(spark):
+    rng = random.Random(12)
+    text, other = ("".join(rng.choice("abcdefgh ") for _ in range(400)) for _ in range(2))
+    rows = [(None, text), (None, other), (None, other), (None, None), (2**63 - 1, text), (-5, "short")]
+    got = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((str(r["doc_id"]), bytes(r["kept"]).decode()) for r in got) == sorted(
+        [("None", ""), ("None", other), ("None", ""), ("None", ""), (str(2**63 - 1), text), ("-5", "short")])
+
+
 def test_crowded_buckets_give_the_same_repeats(spark):
     rng = random.Random(5)
     line = "".join(rng.choice("abcdefgh ") for _ in range(120))
