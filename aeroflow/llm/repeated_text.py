@@ -17,8 +17,10 @@ suffixes have no equal, though, and a cheap first bucketing shows which:
    the next round, until they tell apart strings of ``LENGTH`` bytes.
 
 A bucket with very many different runs is refined at once into one bucket per
-string, so no task has to hold it.  Equal runs of one slice of documents are
-merged before they are sent, so many copies of a text stay few rows.
+string, so no task has to hold it.  Equal runs and equal strings of one slice of
+documents are settled before they are sent, so many copies of a text stay few
+rows.  Of such strings only hashes are sent, in order, and each is compared with
+the one before, so a task holds none of them.
 
 Texts are taken as UTF-8; NULL is empty.  Documents without text, or shorter
 than ``LENGTH``, stay as they are.  Every row is a document of its own: rows
@@ -29,13 +31,14 @@ come after all others, so the first of several equal rows keeps its text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroflow.llm.arrow_text import PIECE, U64, RollingHash, mix, text_slices, utf8, whole_groups
+from aeroflow.llm.arrow_text import BYTE_CODES, PIECE, U64, RollingHash, mix, text_slices, utf8, whole_groups
 from aeroflow.session import fresh_dir, read_table
 
 LENGTH = 100
@@ -44,6 +47,8 @@ GRAM = 32
 CROWD_IN_SLICE, CROWD = 500, 20_000
 #: What becomes of a run: compared, repeated as a whole, or sent for sorting alone or with its bucket.
 _COMPARE, _REPEATED, _SORT, _SORT_ALONE = range(4)
+#: Byte values of a second hash, which confirms that strings are equal.
+_CHECK_CODES = mix(BYTE_CODES) | U64(1)
 
 
 def _pack(start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -200,63 +205,92 @@ def _settle(runs: DataFrame, crowd: int) -> DataFrame:
         settle, "id long, copy long, key long, run long, fate long")
 
 
+def _join_neighbours(doc: np.ndarray, copy: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Document and run of all strings that start at the given places."""
+    order = np.lexsort((start, copy, doc))
+    doc, copy, start = doc[order], copy[order], start[order]
+    new = (doc[1:] != doc[:-1]) | (copy[1:] != copy[:-1]) | (start[1:] != start[:-1] + 1) | (start[1:] % PIECE == 0)
+    first = np.flatnonzero(np.append(True, new)[:len(doc)])
+    return doc[first], copy[first], _pack(start[first], np.diff(np.append(first, len(doc))))
+
+
 def _cut_out(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """Text of the runs to sort, by bucket."""
+    """Text of the runs to sort, by bucket, and hashes of the strings to sort alone.
+
+    Of equal strings in a slice of documents only the first is sent for comparison; runs of the others are ``late``.
+    """
+
+    def pieces(key, check, doc, copy, run, late, body=None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(x, pa.int64()) for x in (key, check, doc, copy, run)), pa.array(np.full(len(key), late)),
+             pa.array(body or [None] * len(key), pa.binary())], ["key", "check", "id", "copy", "run", "late", "body"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             data, ends = utf8(batch["text"])
-            keys, rows, starts, bodies = [], [], [], []
+            docs, copies = batch["id"].to_numpy(), batch["copy"].to_numpy()
+            whole, bodies, single = [], [], []
             for row, runs in enumerate(batch["runs"].to_pylist()):
                 text = data[ends[row]:ends[row + 1]]
                 for r in runs or ():
                     start, count = _unpack(r["run"])
+                    body = text[start:start + count + LENGTH - 1]
                     if r["fate"] == _SORT:
-                        found = [(r["key"], start, count)]
+                        whole.append((r["key"], row, r["run"]))
+                        bodies.append(body.tobytes())
                     else:  # every string is a bucket of its own
-                        hashes = RollingHash(text[start:start + count + LENGTH - 1]).windows(LENGTH).view(np.int64)
-                        found = [(k, start + i, 1) for i, k in enumerate(hashes.tolist())]
-                    for k, s, n in found:
-                        keys.append(k)
-                        rows.append(row)
-                        starts.append(s)
-                        bodies.append(text[s:s + n + LENGTH - 1].tobytes())
-            rows = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch["id"].take(rows), batch["copy"].take(rows),
-                                              pa.array(starts, pa.int64()), pa.array(bodies, pa.binary())],
-                                             ["key", "id", "copy", "start", "body"])
+                        single.append((RollingHash(body).windows(LENGTH), RollingHash(body, _CHECK_CODES).windows(LENGTH),
+                                       np.full(count, row), np.arange(start, start + count)))
+            if whole:
+                key, row, run = np.array(whole, np.int64).T
+                yield pieces(key, np.zeros_like(key), docs[row], copies[row], run, False, bodies)
+            if single:
+                key, check, row, start = (np.concatenate(x) for x in zip(*single))
+                order = np.lexsort((start, *_order(docs[row], copies[row]), check, key))
+                key, check, row, start = key[order].view(np.int64), check[order].view(np.int64), row[order], start[order]
+                again = np.append(False, (key[1:] == key[:-1]) & (check[1:] == check[:-1]))
+                first = ~again
+                yield pieces(key[first], check[first], docs[row[first]], copies[row[first]], _pack(start[first], 1), False)
+                doc, copy, run = _join_neighbours(docs[row[again]], copies[row[again]], start[again])
+                anywhere = mix(doc.astype(U64) ^ mix(copy.astype(U64)) ^ run.astype(U64)).view(np.int64)
+                yield pieces(anywhere, np.zeros_like(run), doc, copy, run, True)
 
     wanted = marks.filter(F.col("fate") != _REPEATED).groupBy("id", "copy").agg(
         F.collect_list(F.struct("key", "run", "fate")).alias("runs"))
     # An outer join, as in the last step, lets both share one exchange of the texts.
     joined = docs.join(wanted, ["id", "copy"], "left").select(
         "id", "copy", F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"), "runs")
-    return joined.mapInArrow(cut, "key long, id long, copy long, start long, body binary")
-
-
-def _join_neighbours(doc: np.ndarray, copy: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Document and run of all strings that start at the given places."""
-    order = np.lexsort((start, copy, doc))
-    doc, copy, start = doc[order], copy[order], start[order]
-    new = (doc[1:] != doc[:-1]) | (copy[1:] != copy[:-1]) | (start[1:] != start[:-1] + 1) | (start[1:] % PIECE == 0)
-    first = np.flatnonzero(np.append(True, new)[:len(doc)])
-    return doc[first], copy[first], _pack(start[first], np.diff(np.append(first, len(doc))))
+    return joined.mapInArrow(cut, "key long, check long, id long, copy long, run long, late boolean, body binary")
 
 
 def _sort_buckets(pieces: DataFrame) -> DataFrame:
-    """Runs of strings that start earlier too, found by sorting the text of each bucket."""
+    """Runs of strings that start earlier too, found by sorting single strings and the text of each bucket."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            n = batch["body"].null_count  # single strings come before all texts
+            if n:
+                strings = batch.slice(0, n)
+                key, check = strings["key"].to_numpy(), strings["check"].to_numpy()
+                again = np.append((key[0], check[0]) == last, (key[1:] == key[:-1]) & (check[1:] == check[:-1]))
+                last = key[-1], check[-1]
+                late = again | strings["late"].to_numpy(zero_copy_only=False)
+                yield strings.select(["id", "copy", "run"]).filter(pa.array(late))
+            if n < batch.num_rows:
+                batches = chain([batch.slice(n)], batches)
+                break
         for table in whole_groups(batches, "key"):
             body, offset, bucket = equal_strings(table["body"].to_pylist())
-            doc, copy, start = (table[c].to_numpy()[body] for c in ("id", "copy", "start"))
-            start = start + offset
+            doc, copy, run = (table[c].to_numpy()[body] for c in ("id", "copy", "run"))
+            start = _unpack(run)[0] + offset
             order = np.lexsort((start, *_order(doc, copy), bucket))
             later = order[1:][bucket[order[1:]] == bucket[order[:-1]]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x) for x in _join_neighbours(doc[later], copy[later], start[later])], ["id", "copy", "run"])
 
-    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(sort, "id long, copy long, run long")
+    in_order = [F.col("body").isNotNull(), "key", "check", F.col("copy") < 0, "id", "copy", "run"]
+    return pieces.repartition("key").sortWithinPartitions(*in_order).mapInArrow(sort, "id long, copy long, run long")
 
 
 def covered_spans(runs: np.ndarray, length: int = LENGTH) -> np.ndarray:

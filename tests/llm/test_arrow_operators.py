@@ -119,6 +119,23 @@ def test_crowded_buckets_give_the_same_repeats(spark):
         assert {tuple(r) for r in repeated_text.remove_repeats(docs, *limits).collect()} == usual
 
 
+def test_few_rows_are_sent_for_a_string_in_many_documents(spark, monkeypatch):
+    sent, sort_buckets = [], repeated_text._sort_buckets
+
+    def count_rows(pieces):
+        sent.append(pieces.filter("NOT late").groupBy("key").count().agg({"count": "max"}).first()[0])
+        return sort_buckets(pieces)
+
+    monkeypatch.setattr(repeated_text, "_sort_buckets", count_rows)
+    rng = random.Random(6)
+    line = "".join(rng.choice("abcdefgh ") for _ in range(160))
+    docs = spark.createDataFrame([(i, f"{rng.random()}" * 6 + line + f"{rng.random()}" * 6) for i in range(400)],
+                                 "doc_id long, text string").repartition(2)
+    got = repeated_text.remove_repeats(docs, 3, 5).collect()
+    assert sum(r["n_removed"] >= 160 for r in got) == 399
+    assert sent[0] <= 16
+
+
 def test_similarity_join(spark):
     rng = random.Random(7)
     words = [f"w{i}" for i in range(400)]
