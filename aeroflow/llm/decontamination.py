@@ -7,6 +7,9 @@ document that can hold a benchmark passage.  Only those documents are then
 compared span by span, as text, which extends each hit to all of its words.
 Benchmark items shorter than a span count as one span of their own length.
 
+Documents are told apart by their text, so equal texts are compared once and
+rows without an id, or with the id of another row, are judged like all others.
+
 NULL and empty texts have no words and no hits.  A repeated benchmark item
 counts once; an item without an id marks documents but is not listed.
 """
@@ -60,8 +63,12 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents with benchmark passages: ``doc_id``, number of words hit and the item ids found."""
+def _text_key() -> Column:
+    return F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key")
+
+
+def _find_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Texts with benchmark passages: ``text_key``, number of words hit and the item ids found."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), words(F.col("text")).alias("words"))
     items = _stored(items.filter(F.size("words") > 0), "benchmark-words")
     short = sorted(r[0] for r in items.filter(F.size("words") < SPAN).select(F.size("words")).distinct().collect())
@@ -74,31 +81,38 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_marks = _stored(_fingerprints(items.filter(F.size("words") >= SPAN), [], []).union(
         items.filter(F.size("words") < SPAN).select(F.xxhash64("words"))).distinct(), "benchmark-fingerprints")
 
-    tokens = docs.select("doc_id", words(F.col("text")).alias("words"))
-    suspects = _stored(_fingerprints(tokens, ["doc_id"], short).join(item_marks, "fingerprint", "left_semi")
-                       .select("doc_id").distinct(), "suspect-documents")
-    hits = (_spans(docs.join(suspects, "doc_id", "left_semi").select("doc_id", words(F.col("text")).alias("words")),
-                   ["doc_id"], widths).join(item_spans, ["span", "width"]))
+    tokens = docs.select(_text_key(), words(F.col("text")).alias("words"))
+    suspects = _stored(_fingerprints(tokens, ["text_key"], short).join(item_marks, "fingerprint", "left_semi")
+                       .select("text_key").distinct(), "suspect-texts")
+    hits = (_spans(docs.select(_text_key(), "text").join(suspects, "text_key", "left_semi")
+                   .select("text_key", words(F.col("text")).alias("words")),
+                   ["text_key"], widths).join(item_spans, ["span", "width"]))
     covered = F.flatten(F.transform(F.collect_set(F.struct("place", "width")),
                                     lambda s: F.sequence(s["place"], s["place"] + s["width"] - 1)))
-    return hits.groupBy("doc_id").agg(
+    return hits.groupBy("text_key").agg(
         F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
 
 
+def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents with benchmark passages: ``doc_id``, number of words hit and the item ids found."""
+    found = _stored(_find_texts(docs, benchmark), "passages")
+    return docs.select("doc_id", _text_key()).join(found, "text_key").drop("text_key")
+
+
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
-    return docs.join(_stored(find_passages(docs, benchmark).select("doc_id"), "contaminated"), "doc_id", "left_anti") \
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+    found = _stored(_find_texts(docs, benchmark).select("text_key"), "contaminated")
+    return docs.join(found, _text_key() == found["text_key"], "left_anti")
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark passages every document holds, and how many of its words they cover."""
     docs = read_table(spark, data_dir, "documents")
-    found = _stored(find_passages(docs, read_table(spark, data_dir, "benchmark")), "passages")
-    counted = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    found = _stored(_find_texts(docs, read_table(spark, data_dir, "benchmark")), "passages")
+    counted = docs.select("doc_id", _text_key(), F.size(words(F.col("text"))).cast("long").alias("n_words"))
     items = F.coalesce("items", F.array().cast("array<string>"))
-    return counted.join(found, "doc_id", "left").select(
+    return counted.join(found, "text_key", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"))

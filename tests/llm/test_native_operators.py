@@ -113,6 +113,21 @@ def test_benchmark_passages(spark):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_rows_are_judged_by_their_own_text(spark, tmp_path):
+    item = " ".join(f"q{i}" for i in range(25))
+    rows = [(None, "x " + item), (None, "clean"), (None, None), (3, item), (3, "clean too"), (4, item), (4, item)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs, benchmark = (spark.read.parquet(str(tmp_path / f"{t}.parquet")) for t in ("documents", "benchmark"))
+    kept = decontamination.remove_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, map(tuple, kept.collect()))) == ["(3, 'clean too')", "(None, 'clean')", "(None, None)"]
+    judged = decontamination.benchmark_passages(spark, str(tmp_path)).collect()
+    assert sorted((str(r["doc_id"]), r["n_words"], r["n_hit"], r["contaminated"]) for r in judged) == [
+        ("3", 2, 0, False), ("3", 25, 25, True), ("4", 25, 25, True), ("4", 25, 25, True),
+        ("None", 0, 0, False), ("None", 1, 0, False), ("None", 26, 25, True)]
+
+
 def test_benchmark_passages_of_whole_table(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{data_dir}/documents.parquet").collect()}
