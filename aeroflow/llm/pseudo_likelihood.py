@@ -4,8 +4,10 @@ The network predicts every word from the ``REACH`` words on both sides of it.
 The sum of the log-probabilities of a document's words is its score; per word
 it compares documents of any length.
 
-The vocabulary comes from the word counts of the whole corpus: the most
-frequent words, and a few shared entries for all others.  A word is predicted
+The vocabulary is every word of the corpus.  The network predicts entries: one
+for each of the most frequent words, and a few that all others share.  A word
+of a shared entry has the probability of the entry times the word's share of the
+entry's uses in the whole corpus; these counts stay a distributed table.  An entry is predicted
 in two halves, its group of ``SIDE`` entries and then its place in the group,
 so probabilities over the vocabulary sum to one at a small part of the cost.
 Every task trains a copy of the network on all texts it holds, and the average
@@ -24,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroflow.llm.arrow_text import U64, mix, text_slices, word_hashes
-from aeroflow.session import read_table
+from aeroflow.session import fresh_dir, read_table
 
-#: The vocabulary has SIDE * SIDE entries, the last OTHERS of which stand for all less frequent words.
+#: The network has SIDE * SIDE entries, the last OTHERS of which stand for all less frequent words.
 SIDE, OTHERS = 32, 64
 WIDTH = 16
 REACH = 4
@@ -35,15 +37,23 @@ STEP_WORDS = 2048
 Network = dict[str, np.ndarray]
 
 
-def corpus_vocabulary(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the most frequent words, and how often each vocabulary entry occurs in all documents."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """Hash of every ``word`` of all documents and how often it occurs (``n``), as a stored table."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, size=32 << 20):
             words, n = np.unique(word_hashes(batch["text"])[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    folder = fresh_dir(docs.sparkSession, "word-counts")
+    (docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+     .write.mode("overwrite").parquet(folder))
+    return docs.sparkSession.read.parquet(folder)
+
+
+def corpus_vocabulary(docs: DataFrame, counts: DataFrame | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the most frequent words, and how often each entry of the network occurs in all documents."""
+    counts = count_words(docs) if counts is None else counts
     most = SIDE * SIDE - OTHERS
     top = counts.orderBy(F.desc("n"), "word").limit(most + 1).collect()
     frequent = np.array([r["word"] for r in top[:most]], np.int64).view(U64)
@@ -178,8 +188,26 @@ def train(docs: DataFrame, frequent: np.ndarray, net: Network) -> Network:
     return {k: part.reshape(net[k].shape).astype(np.float32) for k, part in zip(net, np.split(flat, ends[:-1]))}
 
 
-def score(docs: DataFrame, frequent: np.ndarray, net: Network) -> DataFrame:
-    """``doc_id``, number of words, summed log-probability and its mean per word."""
+def word_shares(counts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Logarithm of the share that every less frequent ``word`` has in the uses of its entry."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch["word"].to_numpy().view(U64)
+            rare = ~np.isin(words, frequent)
+            yield pa.RecordBatch.from_arrays([pa.array(x[rare]) for x in (
+                words.view(np.int64), (mix(words) % U64(OTHERS)).astype(np.int64), batch["n"].to_numpy())], ["word", "entry", "n"])
+
+    placed = counts.select("word", "n").mapInArrow(place, "word long, entry long, n long")
+    totals = placed.groupBy("entry").agg(F.sum("n").alias("total"))
+    return placed.join(F.broadcast(totals), "entry").select("word", F.log(F.col("n") / F.col("total")).alias("share"))
+
+
+def score(docs: DataFrame, frequent: np.ndarray, net: Network, counts: DataFrame | None = None) -> DataFrame:
+    """``doc_id``, number of words, summed log-probability and its mean per word.
+
+    ``counts`` are the word counts of a corpus that holds ``docs``; without them, ``docs`` are counted.
+    """
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -187,18 +215,38 @@ def score(docs: DataFrame, frequent: np.ndarray, net: Network) -> DataFrame:
             sums = np.append(0, np.cumsum(log_probabilities(net, seen)))
             n = np.diff(starts) - REACH
             total = sums[starts[:-1] + n] - sums[starts[:-1]]
+            words, ends = word_hashes(batch["text"])
+            row = np.repeat(np.arange(len(n)), np.diff(ends))
+            rare = ~np.isin(words, frequent)
+            words, row = words[rare], row[rare]
+            order = np.lexsort((words, row))
+            words, row = words[order], row[order]
+            first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (row[1:] != row[:-1]))[:len(words)])
+            lists = pa.array(np.searchsorted(row[first], np.arange(len(n) + 1)), pa.int32())
+            times = np.diff(np.append(first, len(words)))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(n), pa.array(np.where(n, total, 0.0)),
-                 pa.array(total / np.maximum(n, 1), mask=n == 0)],
-                ["doc_id", "n_words", "log_likelihood", "per_word"])
-
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        rate, f"doc_id {key}, n_words long, log_likelihood double, per_word double")
+                 pa.ListArray.from_arrays(lists, pa.array(words[first].view(np.int64))),
+                 pa.ListArray.from_arrays(lists, pa.array(times))],
+                ["doc_id", "n_words", "of_entries", "word", "times"])
+
+    shares = word_shares(count_words(docs) if counts is None else counts, frequent)
+    key, folder = docs.schema["doc_id"].dataType.simpleString(), fresh_dir(docs.sparkSession, "scored-documents")
+    (docs.select("doc_id", "text").mapInArrow(
+        rate, f"doc_id {key}, n_words long, of_entries double, word array<long>, times array<long>")
+     .withColumn("row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(folder))
+    scored = docs.sparkSession.read.parquet(folder)
+    of_words = (scored.select("row", F.explode(F.arrays_zip("word", "times")).alias("w")).select("row", "w.*")
+                .join(shares, "word").groupBy("row").agg(F.sum(F.col("share") * F.col("times")).alias("of_words")))
+    total = F.col("of_entries") + F.coalesce("of_words", F.lit(0.0))
+    return scored.join(of_words, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word"))
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well every document fits a language model of the whole corpus."""
     docs = read_table(spark, data_dir, "documents")
-    frequent, uses = corpus_vocabulary(docs)
-    return score(docs, frequent, train(docs, frequent, start_network(uses)))
+    counts = count_words(docs)
+    frequent, uses = corpus_vocabulary(docs, counts)
+    return score(docs, frequent, train(docs, frequent, start_network(uses)), counts)

@@ -203,3 +203,13 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark):
     got = {r["doc_id"]: r for r in pseudo_likelihood.score(docs, frequent, net).collect()}
     assert got[1000]["per_word"] < min(got[i]["per_word"] for i in range(300)) - 0.5
     assert got[1001]["per_word"] is None and got[1002]["log_likelihood"] == 0
+
+
+def test_probabilities_of_all_words_sum_to_one(spark):
+    texts = [f"w{i}" for i in range(3000)] + [f"w{i}" for i in range(0, 3000, 3)] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    frequent, uses = pseudo_likelihood.corpus_vocabulary(docs)
+    got = {r["doc_id"]: r["log_likelihood"]
+           for r in pseudo_likelihood.score(docs, frequent, pseudo_likelihood.start_network(uses)).collect()}
+    assert sum(np.exp(got[i]) for i in range(3000)) == pytest.approx(1, abs=1e-3)
+    assert got[0] == pytest.approx(got[3000])
