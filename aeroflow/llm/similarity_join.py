@@ -1,13 +1,14 @@
 """Near-duplicate documents by a chosen-path similarity join over word shingles.
 
 Texts are sets of five-word shingles.  Texts with the same set form one class.
-Of each class a few shingles are *chosen*, those whose hash is below a limit
-that falls with the size of the set, so two similar texts tend to choose the
-same shared ones.  Each chosen shingle is one run of the join and opens a
-path; the number of runs follows from the target recall.  Texts on one path
-form a bucket.  A large bucket of texts that have little else in common, such
-as those with one passage, is split again by further shared shingles; the
-others are compared pair by pair on their full sets.
+A *path* is a series of shingles that a text chooses, each the smallest of its
+set under another hash, so two similar texts tend to choose the same ones.
+Texts on one path form a bucket and are compared pair by pair on their full
+sets.  A first round gives every text a few paths of one shingle.  Where such a
+bucket is crowded, as with texts that share a common line, its texts go on to
+paths of two shingles, and from crowded ones to paths of four: texts with
+little in common part, similar ones stay together.  Every round has as many
+paths as the target recall needs, so the rows of a text never multiply.
 
 * A bucket beyond ``BLOCK`` texts is compared in blocks, spread over tasks.
 * A pair that meets in several buckets counts only in the first of them.
@@ -22,10 +23,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroflow.llm.arrow_text import U64, mix, text_slices, whole_groups, word_hashes
@@ -34,14 +36,12 @@ from aeroflow.session import read_table
 
 WORDS = 5
 SIMILARITY = 0.8
-#: Chance that two texts of exactly the least similarity share a path.
+#: Chance that two texts of exactly the least similarity share a path of a round.
 RECALL = 0.9999
 #: Texts compared with each other in one task.
 BLOCK = 1_000
-#: Buckets of more texts than this are split if the texts are diverse.
-SPLIT = 50
-#: Shingles by which a text goes on from a split bucket, and the most splits in a row.
-BRANCHES, DEPTH = 4, 3
+#: Shingles in the paths of each round, and the most texts in a bucket that does not go on to the next.
+LENGTHS, CROWDED = (1, 2, 4), 50
 
 
 def shingle_sets(column: pa.Array, words: int = WORDS) -> list[np.ndarray]:
@@ -63,46 +63,58 @@ def shingle_sets(column: pa.Array, words: int = WORDS) -> list[np.ndarray]:
     return sets
 
 
-def _sketches(docs: DataFrame, choose: float) -> DataFrame:
-    """Per document the identity (two hashes) and size of its shingle set and the chosen shingles."""
+def paths(sets: list[np.ndarray], length: int, runs: int) -> np.ndarray:
+    """``runs`` paths of ``length`` shingles for every set, which must not be empty."""
+    shingles, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
+    # Hashes are random already; an odd factor gives each choice an order of its own.
+    factors = np.random.default_rng(length).integers(0, 2**63, (runs, length), dtype=U64) * U64(2) + U64(1)
+    out = np.zeros((len(sets), runs), U64)
+    for run in range(runs):
+        for factor in factors[run]:
+            out[:, run] = mix(out[:, run] + np.minimum.reduceat(shingles * factor, starts) + factor)
+    return out.view(np.int64)
+
+
+def _sketches(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Per document the identity (two hashes) and size of its shingle set, and its paths in each round."""
+    runs = [math.ceil(math.log(1 - recall) / math.log(1 - similarity ** length)) for length in LENGTHS]
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            rows = []
-            for s in shingle_sets(batch["text"]):
-                order = mix(s + U64(1))
-                limit = min(2**64 - 1, int(choose / max(1, len(s)) * 2**64))
-                rows.append((int(s.sum(dtype=U64).view(np.int64)), int(order.sum(dtype=U64).view(np.int64)), len(s),
-                             s[order <= U64(limit)].view(np.int64)))
-            one, two, size, chosen = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(one), pa.array(two), pa.array(size),
-                 pa.array(chosen, pa.list_(pa.int64()))], ["doc_id", "one", "two", "size", "chosen"])
+        for batch in text_slices(batches, size=1 << 21):
+            sets = shingle_sets(batch["text"])
+            sizes = np.array([len(s) for s in sets])
+            one = [int(s.sum(dtype=U64).view(np.int64)) for s in sets]
+            two = [int(mix(s + U64(1)).sum(dtype=U64).view(np.int64)) for s in sets]
+            filled = [s for s in sets if len(s)]
+            rounds = []
+            for length, n in zip(LENGTHS, runs):
+                chosen = paths(filled, length, n).ravel() if filled else np.zeros(0, np.int64)
+                ends = np.append(0, np.cumsum((sizes > 0) * n)).astype(np.int32)
+                rounds.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(chosen)))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(one), pa.array(two), pa.array(sizes), *rounds],
+                                             ["doc_id", "one", "two", "size", *_rounds()])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sketch, "doc_id long, one long, two long, size long, chosen array<long>")
+        sketch, "doc_id long, one long, two long, size long, " + ", ".join(f"{r} array<long>" for r in _rounds()))
+
+
+def _rounds() -> list[str]:
+    return [f"paths_{length}" for length in LENGTHS]
 
 
 def _buckets(texts: DataFrame) -> DataFrame:
-    """``path`` and ``text`` of all buckets of two or more texts, after splitting large diverse ones."""
-    # Only texts of split buckets need their chosen shingles again; the others carry just the first one.
-    first = F.array_min("chosen").alias("first")
-    rows = texts.select("text", first, F.explode("chosen").alias("path"))
-    done = None
-    for depth in range(DEPTH + 1):
-        # Similar texts mostly choose the same first shingle; texts that only share a passage don't.
-        sizes = rows.groupBy("path").agg(F.count("*").alias("n"), F.approx_count_distinct("first").alias("kinds")).filter("n > 1")
-        split = (F.col("n") > SPLIT) & (F.col("kinds") > 0.5 * F.col("n")) & F.lit(depth < DEPTH)
-        rows = rows.join(sizes.select("path", split.alias("split")), "path").checkpoint()
-        ready = rows.filter("NOT split").select("path", "text")
-        done = ready if done is None else done.union(ready)
-        rows = rows.filter("split")
-        if depth == DEPTH or rows.isEmpty():
-            return done
-        ranked = F.sort_array(F.transform("chosen", lambda s: F.struct(F.xxhash64(s, "path").alias("o"), s.alias("s"))))
-        rows = (rows.select("text", "path").join(texts, "text")
-                .select("text", first, F.explode(F.slice(ranked, 1, BRANCHES)).alias("next"), "path")
-                .select("text", "first", F.xxhash64("path", "next.s").alias("path")))
+    """``path`` and ``text`` of all buckets of two or more texts, after texts of crowded ones have gone on."""
+    done = []
+    for column in _rounds():
+        rows = texts.select("text", F.explode(column).alias("path"))
+        sizes = rows.groupBy("path").agg(F.count("*").alias("n")).filter("n > 1")
+        rows = rows.join(sizes, "path").checkpoint()
+        last = column == _rounds()[-1]
+        done.append(rows.filter(F.lit(last) | (F.col("n") <= CROWDED)).select("text", "path"))
+        going_on = rows.filter(F.col("n") > CROWDED).select("text").distinct()
+        if last or going_on.isEmpty():
+            return reduce(DataFrame.union, done)
+        texts = texts.join(going_on, "text", "left_semi")
 
 
 def _pack(shingles: np.ndarray) -> bytes:
@@ -190,12 +202,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     ``n_links`` counts the other texts of at least ``similarity``; documents
     with the same shingle set are one text, of which there are ``n_copies``.
     """
-    sketches = _sketches(docs, math.log(1 / (1 - recall)) / similarity).checkpoint()
+    sketches = _sketches(docs, similarity, recall).checkpoint()
     identity = ["one", "two", "size"]
     texts = (sketches.filter("size > 0").groupBy(*identity).agg(
-        F.min("doc_id").alias("text"), F.count("*").alias("n_copies"), F.first("chosen").alias("chosen")).checkpoint())
+        F.min("doc_id").alias("text"), F.count("*").alias("n_copies"), *[F.first(r).alias(r) for r in _rounds()]).checkpoint())
 
-    buckets = _buckets(texts.select("text", "chosen")).distinct().checkpoint()
+    buckets = _buckets(texts.select("text", *_rounds())).checkpoint()
     by_text = buckets.groupBy("text").agg(F.sort_array(F.collect_set("path")).alias("paths"))
     placed = by_text.select("text", "paths", F.explode("paths").alias("path"))
     # All pairs of a bucket have met before if its texts share one earlier path.

@@ -213,3 +213,38 @@ def test_probabilities_of_all_words_sum_to_one(spark):
            for r in pseudo_likelihood.score(docs, frequent, pseudo_likelihood.start_network(uses)).collect()}
     assert sum(np.exp(got[i]) for i in range(3000)) == pytest.approx(1, abs=1e-3)
     assert got[0] == pytest.approx(got[3000])
+
+
+def test_crowded_buckets_lose_no_link(spark):
+    """Texts that share a passage, and a group of near copies, both far beyond the size of a crowded bucket."""
+    rng = random.Random(11)
+    word = lambda: f"w{rng.getrandbits(40)}"
+    passage = [word() for _ in range(60)]
+    texts = [" ".join([word() for _ in range(30)] + passage + [word() for _ in range(30)]) for _ in range(2000)]
+    original = [word() for _ in range(200)]
+    for _ in range(2000):
+        copy = list(original)
+        for p in rng.sample(range(200), rng.randint(0, 6)):
+            copy[p] = word()
+        texts.append(" ".join(copy))
+    sets = similarity_join.shingle_sets(pa.array(texts))
+    shingles, columns = np.unique(np.concatenate(sets), return_inverse=True)
+    common = np.flatnonzero(np.bincount(columns) > 1)  # shingles of a single text are in no intersection
+    has = np.zeros((len(sets), len(common)), np.float32)
+    place = np.full(len(shingles), -1)
+    place[common] = np.arange(len(common))
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    has[rows[place[columns] >= 0], place[columns][place[columns] >= 0]] = 1
+    shared, size = has @ has.T, np.array([len(s) for s in sets])
+    similar = shared >= 0.8 * (size[:, None] + size - shared) - 1e-6
+    # Texts with the same set count once.
+    names = np.unique([hash(s.tobytes()) for s in sets], return_index=True, return_inverse=True)
+    expected = similar[:, names[1]].sum(axis=1) - similar[np.arange(len(sets)), names[1][names[2]]]
+    got = {r["doc_id"]: r["n_links"] for r in similarity_join.near_duplicates(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    found = np.array([got[i] for i in range(len(texts))])
+    assert not found[:2000].any() and (found <= expected).all()
+    assert found.sum() >= 0.9999 * expected.sum()
+    buckets = similarity_join._buckets(similarity_join._sketches(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 0.8, 0.9999).withColumnRenamed("doc_id", "text"))
+    assert buckets.count() <= 40 * len(texts)
