@@ -36,7 +36,7 @@ PIECES = regex.compile(r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}
 #: A place between two pieces in any text.
 BORDER = regex.compile(r"(?<=\S)(?= \S)")
 #: Characters of a long text that are split at once, and pieces and pairs kept for reuse by one Python worker.
-PART, KEPT = 1 << 20, 1_000_000
+PART, KEPT = 1 << 20, 300_000
 _NEVER = 1 << 60
 
 

@@ -136,8 +136,10 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray | None:
                  pa.array([label[v] for v in votes(batch).tolist()])], ["places", "values", "bad"])
 
     share = min(1.0, sample / int(patterns[:, 1].sum()))
-    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(share * (1 << 30))
-    rows = (docs.filter(chosen | F.lit(share == 1.0)).select("text").mapInArrow(describe, "places binary, values binary, bad double")
+    # By the row's place, not its content: of equal rows, a share is chosen as of all others.
+    chosen = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) < int(share * (1 << 30))
+    rows = (docs.select("text", F.monotonically_increasing_id().alias("row")).filter(chosen | F.lit(share == 1.0))
+            .select("text").mapInArrow(describe, "places binary, values binary, bad double")
             .limit(2 * sample).toArrow())
     if not rows.num_rows:
         return None

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from aeroflow.llm import (
     components, pseudo_likelihood, quality_classifier, repeated_text, similarity_join, token_counts, token_files)
@@ -248,3 +249,9 @@ def test_crowded_buckets_lose_no_link(spark):
     buckets = similarity_join._buckets(similarity_join._sketches(
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 0.8, 0.9999).withColumnRenamed("doc_id", "text"))
     assert buckets.count() <= 40 * len(texts)
+
+
+def test_equal_good_rows_stay(spark):
+    text = "The weather was fine and we went for a walk in the park, where it is quiet in the morning."
+    docs = spark.range(100_000).select((F.col("id") * 0).alias("doc_id"), F.lit(text).alias("text"))
+    assert quality_classifier.good_documents(docs).count() == 100_000
