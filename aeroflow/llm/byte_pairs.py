@@ -187,7 +187,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id`` and ``ids`` (binary, 4 bytes per id, little endian) of every row's ``text``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=1 << 21):
             encoder = byte_pairs(tokenizer_file)
             ids = [encoder.encode(text or "") for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
@@ -200,7 +200,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` with ``text``, decoded from ``ids``."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
             decoder = byte_pairs(tokenizer_file)
             texts = [decoder.decode(ids or b"") for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
