@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,16 +95,6 @@ def copy_raw_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- upsert
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None where nothing has been written yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def merge_landing(spark: SparkSession, landing_raw: DataFrame, table_path: str,
                   table_exists: bool) -> None:
     """Merge one landing's raw rows into the stored processed table by flight key.
@@ -156,7 +145,7 @@ def run_upsert(spark: SparkSession, raw: DataFrame, table_path: str,
     landing of a key wins either way.
     """
     edges = [None, *boundaries, None]
-    exists = _stored(spark, table_path) is not None
+    exists = tables.stored_table(spark, table_path) is not None
     for lo, hi in zip(edges[:-1], edges[1:]):
         part = raw
         if lo is not None:
@@ -217,7 +206,7 @@ def run_incremental(spark: SparkSession, raw: DataFrame, out_path: str, ledger_p
     unrecorded run, which rebuilds the same partitions from the same rows.
     """
     days = raw.select(landing_day().alias("landing_date")).distinct()
-    done = _stored(spark, ledger_path)
+    done = tables.stored_table(spark, ledger_path)
     if done is not None:
         days = days.join(done, "landing_date", "left_anti")
     first = F.to_date(F.lit(initial_before))
@@ -346,14 +335,17 @@ SELECT landed_file, line_no, distance, arrdelay, depdelay,
 FROM typed WHERE NOT coalesce(distance > 0 AND arrdelay >= 0 AND depdelay >= 0, false)
 """
 
+# Cleaned rows that pass the quality filter, before de-duplication.
+KEPT_FLIGHTS_SQL = f"""
+WITH typed AS ({_typed_flights_sql()})
+SELECT *, CASE WHEN year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND dayofmonth BETWEEN 1 AND 31
+               THEN TRY_CAST(printf('%04d-%02d-%02d', year, month, dayofmonth) AS DATE) END AS flightdate
+FROM typed WHERE distance > 0 AND arrdelay >= 0 AND depdelay >= 0
+"""
+
 # Flight keys held by two or more cleaned rows before de-duplication.
 DUPLICATE_FLIGHT_KEYS_SQL = f"""
-WITH typed AS ({_typed_flights_sql()}),
-kept AS (
-  SELECT *, CASE WHEN year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND dayofmonth BETWEEN 1 AND 31
-                 THEN TRY_CAST(printf('%04d-%02d-%02d', year, month, dayofmonth) AS DATE) END AS flightdate
-  FROM typed WHERE distance > 0 AND arrdelay >= 0 AND depdelay >= 0
-)
+WITH kept AS ({KEPT_FLIGHTS_SQL})
 SELECT flightdate, flightnum, origin, dest, count(*) AS rows, count(DISTINCT uniquecarrier) AS carriers,
        count(DISTINCT (arrdelay, depdelay)) AS versions
 FROM kept GROUP BY ALL HAVING count(*) >= 2
