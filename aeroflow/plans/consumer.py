@@ -180,8 +180,8 @@ def alert_summary_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("depdelay").alias("max_depdelay"), F.max("arrdelay").alias("max_arrdelay")))
 
 
-def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records arriving more than an hour behind the latest arrival of all earlier deliveries.
+def delivery_watermarks(batches: DataFrame) -> DataFrame:
+    """``batch_id`` and ``watermark`` of distinct deliveries.
 
     Deliveries are ordered by (delivered_at, batch_id); the watermark of a
     delivery is the greatest arrival time among all earlier deliveries,
@@ -189,7 +189,6 @@ def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     task sees every delivery: a window per delivery day, and a running
     maximum over the per-day maxima (one row per calendar day).
     """
-    batches = distinct_deliveries(deliveries(spark, data_dir))
     items = V.unnest_records(batches, keep=RECORD_KEEP).filter(F.col("has_kinesis"))
     per_batch = (batches.select("batch_id", "delivered_at")
                  .join(items.groupBy("batch_id").agg(F.max("arrival_ts").alias("max_arrival")), "batch_id", "left")
@@ -198,15 +197,35 @@ def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     before_day = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     day_max = (per_batch.groupBy("day").agg(F.max("max_arrival").alias("day_max"))
                .select("day", F.max("day_max").over(before_day).alias("prior_days_max")))
-    marks = (per_batch.withColumn("same_day_max", F.max("max_arrival").over(in_day))
-             .join(day_max, "day")
-             .select("batch_id", (F.greatest("same_day_max", "prior_days_max")
-                                  - F.expr("INTERVAL 1 HOUR")).alias("watermark")))
-    return (items.join(marks, "batch_id")
+    return (per_batch.withColumn("same_day_max", F.max("max_arrival").over(in_day))
+            .join(day_max, "day")
+            .select("batch_id", (F.greatest("same_day_max", "prior_days_max")
+                                 - F.expr("INTERVAL 1 HOUR")).alias("watermark")))
+
+
+def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records arriving more than an hour behind the latest arrival of all earlier deliveries."""
+    batches = distinct_deliveries(deliveries(spark, data_dir))
+    items = V.unnest_records(batches, keep=RECORD_KEEP).filter(F.col("has_kinesis"))
+    return (items.join(delivery_watermarks(batches), "batch_id")
             .filter(F.col("arrival_ts") < F.col("watermark"))
             .select("batch_id", "item_index", "sequence_number", F.col("arrival_ts"), "watermark"))
 
 
+def stream_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts behind the watermark, and whether an hourly count of alerts would have dropped them.
+
+    It drops an alert whose hour had already ended at the watermark.
+    """
+    batches = distinct_deliveries(deliveries(spark, data_dir))
+    alerts = judged_records(batches).filter(F.col("alert_type").isNotNull())
+    hour = 3_600_000_000
+    window_start = F.timestamp_micros(F.floor(F.unix_micros("arrival_ts") / hour) * hour)
+    return (alerts.join(delivery_watermarks(batches), "batch_id").filter(F.col("arrival_ts") < F.col("watermark"))
+            .select("batch_id", "item_index", "alert_type", "arrival_ts", "watermark", window_start.alias("window_start"),
+                    (window_start + F.expr("INTERVAL 1 HOUR") <= F.col("watermark")).alias("dropped")))
+
+
 def alert_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match stream alerts (each batch_id once) to the processed flight table.
 

@@ -13,13 +13,15 @@ from pyspark.sql import types as T
 from aeroflow import schemas as S
 
 
-def read_raw_csv(spark: SparkSession, path: str, columns: Sequence[str] = tuple(S.RAW_COLUMNS)) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, columns: Sequence[str] = tuple(S.RAW_COLUMNS),
+                 with_landing: bool = False) -> DataFrame:
     """Read landed flight CSV files with a header as text columns.
 
     Every column is declared as text up front (no inference pass over the
     data); columns are bound by lower-cased header name, so files with a
     different column order or extra columns still read correctly.  Values
-    keep their spaces and tabs; an empty field is NULL.
+    keep their spaces and tabs; an empty field is NULL.  ``with_landing`` adds
+    ``landed_at`` and ``landed_file``, the time and name of the file.
     """
     header_df = (spark.read.option("header", True).option("inferSchema", False)
                  .option("enforceSchema", False).csv(path).limit(0))
@@ -36,7 +38,8 @@ def read_raw_csv(spark: SparkSession, path: str, columns: Sequence[str] = tuple(
     missing = [c for c in columns if c not in lowered]
     if missing:
         raise ValueError(f"raw files lack columns: {missing}")
-    return df.select(*[F.col(f"`{lowered[c]}`").alias(c) for c in columns])
+    landing = [F.col("_metadata.file_modification_time").alias("landed_at"), F.col("_metadata.file_path").alias("landed_file")]
+    return df.select(*[F.col(f"`{lowered[c]}`").alias(c) for c in columns], *(landing if with_landing else []))
 
 
 def _check_folder(spark: SparkSession, name: str, path: str) -> None:
@@ -82,6 +85,30 @@ def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(f"{database}.{table}")
 
 
+def scan_raw_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """The raw flight columns of a catalog table as text, whatever types the catalog gave them.
+
+    Types inferred when a CSV table was registered don't fit all that lands
+    later, and values that don't fit read as NULL.  The files behind such a
+    table are therefore read as text, with the landing columns of
+    :func:`read_raw_csv`.  Files that landed since the last scan are seen.
+    """
+    name = f"{database}.{table}"
+    spark.catalog.refreshTable(name)
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{table}`").collect()}
+    if details["Provider"].lower() == "csv":
+        return read_raw_csv(spark, details["Location"], with_landing=True)
+    scanned = scan_table(spark, database, table)
+
+    def text(c: str):
+        # Large doubles would be spelled with an exponent.
+        fraction = isinstance(scanned.schema[c].dataType, (T.FloatType, T.DoubleType))
+        return (F.col(c).cast("decimal(38, 6)") if fraction else F.col(c)).cast("string").alias(c.lower())
+
+    by_name = {c.lower(): c for c in scanned.columns}
+    return scanned.select(*[text(by_name[c]) for c in S.RAW_COLUMNS])
+
+
 def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None where nothing has been written yet."""
     try:

@@ -35,6 +35,12 @@ def test_matches_duckdb_sql(spark, request, which, name, sql):
     assert_same_rows(getattr(A, name)(spark, data_dir), duck(data_dir, sql))
 
 
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_hub_delay_share_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(network.hub_delay_share(spark, data_dir), duck(data_dir, network.HUB_DELAY_SHARE_SQL))
+
+
 @pytest.mark.parametrize("name,sql", [("flight_rejects", B.FLIGHT_REJECTS_SQL),
                                       ("duplicate_flight_keys", B.DUPLICATE_FLIGHT_KEYS_SQL)])
 def test_batch_reports_match_sql(spark, odd_dir, name, sql):

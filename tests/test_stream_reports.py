@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,8 +53,6 @@ def test_distinct_flights_close_to_exact(spark, mid_dir):
 def test_late_records_against_brute_force(spark, small_dir):
     batches = Q.distinct_deliveries(Q.deliveries(spark, small_dir)).collect()
     batches.sort(key=lambda b: (b.delivered_at, b.batch_id))
-    import datetime as dt
-
     latest, want = None, set()
     for b in batches:
         arrivals = [r.kinesis.approximate_arrival_ts for r in (b.records or []) if r.kinesis is not None]
@@ -67,3 +67,15 @@ def test_late_records_against_brute_force(spark, small_dir):
             latest = max(present) if latest is None else max(latest, max(present))
     got = {(r.batch_id, r.item_index) for r in Q.stream_late_records(spark, small_dir).collect()}
     assert got == want
+
+
+def test_late_alerts_are_late_records(spark, mid_dir):
+    late = {(r.batch_id, r.item_index): r for r in Q.stream_late_records(spark, mid_dir).collect()}
+    alerts = {(r.batch_id, r.item_index): r.alert_type for r in Q.event_records_exactly_once_of(Q.deliveries(spark, mid_dir)).collect()}
+    got = Q.stream_late_alerts(spark, mid_dir).collect()
+    assert {(r.batch_id, r.item_index) for r in got} == {k for k in late if alerts[k]}
+    for r in got:
+        assert r.watermark == late[r.batch_id, r.item_index].watermark
+        start = r.arrival_ts.replace(minute=0, second=0, microsecond=0)
+        assert (r.window_start, r.dropped) == (start, start + dt.timedelta(hours=1) <= r.watermark)
+    assert {r.dropped for r in got} == {True, False}
