@@ -34,12 +34,12 @@ def build_alerts(classified: DataFrame, now: Column | None = None,
                  keep: Sequence[str] = ("batch_id", "item_index")) -> DataFrame:
     """One alert row per classified record: type, flight fields, time and message.
 
-    Text fields are the received values (numbers in JSON spelling); the
+    Text fields are the received values (numbers as they were spelled); the
     flight number is an INT when it is integral; the message reads
     ``<type> for <carrier> <flightnum> <origin>-><dest>`` with values as received.
     """
     generated = now if now is not None else utc_iso_now()
-    text = {f: P.variant_text(F.col(f"f_{f}")) for f in ("flightdate", "uniquecarrier", "flightnum", "origin", "dest")}
+    text = {f: F.col(f"t_{f}") for f in S.ECHOED_FIELDS}
     message = F.concat(F.col("alert_type"), F.lit(" for "), text["uniquecarrier"], F.lit(" "),
                        text["flightnum"], F.lit(" "), text["origin"], F.lit("->"), text["dest"])
     return (classified.filter(F.col("alert_type").isNotNull())

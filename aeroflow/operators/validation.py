@@ -68,6 +68,12 @@ def extract_fields(df: DataFrame, fields: Sequence[str] = tuple(S.REQUIRED_EVENT
     return df.withColumns({f"f_{f}": F.when(is_obj, P.field_variant(F.col("payload"), f)) for f in fields})
 
 
+def echo_fields(df: DataFrame, fields: Sequence[str] = tuple(S.ECHOED_FIELDS)) -> DataFrame:
+    """Add ``t_<name>``: fields as text, exactly as received, so that 335.0 stays ``335.0``."""
+    read = F.from_json("payload_text", ", ".join(f"{f} string" for f in fields))
+    return df.withColumn("_read", read).withColumns({f"t_{f}": F.col(f"_read.{f}") for f in fields}).drop("_read")
+
+
 def check_required_fields(df: DataFrame, fields: Sequence[str] = tuple(S.REQUIRED_EVENT_FIELDS)) -> DataFrame:
     """``fields_ok``: every required field present, not null and not ""."""
     ok = F.lit(True)
@@ -134,6 +140,7 @@ def judge_payloads(df: DataFrame) -> DataFrame:
     """Parse, check and route records that already carry ``payload_text``."""
     return (df.transform(parse_payloads)
               .transform(extract_fields)
+              .transform(echo_fields)
               .transform(check_required_fields)
               .transform(check_numeric_ranges)
               .transform(route_events)
@@ -147,12 +154,10 @@ def judge_records(items: DataFrame) -> DataFrame:
 
 def audit_events(judged: DataFrame, keep: Sequence[str] = ("batch_id", "item_index")) -> DataFrame:
     """Carrier, flight, route, delays and date of every processed record, as received."""
-    text = {f: P.variant_text(F.col(f"f_{f}")) for f in ("uniquecarrier", "flightnum", "origin", "dest", "flightdate")}
     return (judged.filter(F.col("outcome") == F.lit(S.PROCESSED))
-            .select(*keep, text["uniquecarrier"].alias("uniquecarrier"), text["flightnum"].alias("flightnum"),
-                    text["origin"].alias("origin"), text["dest"].alias("dest"),
+            .select(*keep, *[F.col(f"t_{f}").alias(f) for f in ("uniquecarrier", "flightnum", "origin", "dest")],
                     F.col("n_depdelay").alias("depdelay"), F.col("n_arrdelay").alias("arrdelay"),
-                    text["flightdate"].alias("flightdate")))
+                    F.col("t_flightdate").alias("flightdate")))
 
 
 def quarantine_lines(judged: DataFrame, keep: Sequence[str] = ("batch_id", "item_index")) -> DataFrame:
@@ -161,25 +166,27 @@ def quarantine_lines(judged: DataFrame, keep: Sequence[str] = ("batch_id", "item
             .select(*keep, F.to_json(F.col("payload")).alias("value")))
 
 
-def batch_counts(deliveries: DataFrame, keep: Sequence[str] = ("batch_id",)) -> DataFrame:
-    """Processed, bad_dq and failed counts per delivery row.
+def tag_deliveries(deliveries: DataFrame) -> DataFrame:
+    """``deliveries`` with ``_delivery``, which tells apart two deliveries of the same batch."""
+    return spread(deliveries).withColumn("_delivery", F.monotonically_increasing_id())
+
 
-    Each delivery row is tagged before its records are unnested, so a
-    delivery received twice gives two identical rows; deliveries without
-    records give zeros.  The records of one delivery sit in one partition,
-    so the partial aggregate already reduces them to one row per delivery
-    before the shuffle.
+def outcome_counts(judged: DataFrame, tagged: DataFrame, keep: Sequence[str] = ("batch_id",)) -> DataFrame:
+    """Processed, bad_dq and failed counts per delivery, from its records after they are judged.
+
+    Both inputs carry ``_delivery``.  A delivery received twice gives two
+    identical rows; deliveries without records give zeros.  The records of one
+    delivery sit in one partition, so the partial aggregate already reduces
+    them to one row per delivery before the shuffle.
     """
-    tagged = spread(deliveries).withColumn("_delivery", F.monotonically_increasing_id())
-    judged = judge_records(unnest_records(tagged, keep=(*keep, "_delivery")))
-
-    def count(kind: str) -> Column:
-        return F.count_if(F.col("outcome") == F.lit(kind)).alias(kind)
-
-    counts = (judged.groupBy("_delivery", *keep)
-              .agg(count(S.PROCESSED), count(S.BAD_DQ), count(S.FAILED))
-              .drop("_delivery"))
-    zero = F.lit(0).cast("bigint")
-    empty = (tagged.filter(F.size(F.coalesce(F.col("records"), F.array())) == 0)
-             .select(*keep, zero.alias(S.PROCESSED), zero.alias(S.BAD_DQ), zero.alias(S.FAILED)))
-    return counts.unionByName(empty)
+    outcomes = (S.PROCESSED, S.BAD_DQ, S.FAILED)
+    counts = judged.groupBy("_delivery", *keep).agg(*[F.count_if(F.col("outcome") == o).alias(o) for o in outcomes])
+    empty = tagged.filter(F.size(F.coalesce(F.col("records"), F.array())) == 0).select(
+        *keep, *[F.lit(0).cast("bigint").alias(o) for o in outcomes])
+    return counts.drop("_delivery").unionByName(empty)
+
+
+def batch_counts(deliveries: DataFrame, keep: Sequence[str] = ("batch_id",)) -> DataFrame:
+    """Judge all records and count their outcomes per delivery row."""
+    tagged = tag_deliveries(deliveries)
+    return outcome_counts(judge_records(unnest_records(tagged, keep=(*keep, "_delivery"))), tagged, keep)

@@ -8,6 +8,8 @@ operators per micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +32,9 @@ def distinct_deliveries(batches: DataFrame) -> DataFrame:
     return batches.dropDuplicates(["batch_id"])
 
 
-def judged_records(batches: DataFrame) -> DataFrame:
+def judged_records(batches: DataFrame, keep: Sequence[str] = RECORD_KEEP) -> DataFrame:
     """Every record of every delivery, decoded, validated, routed and classified."""
-    items = V.unnest_records(spread(batches), keep=RECORD_KEEP)
+    items = V.unnest_records(spread(batches), keep=keep)
     return V.judge_records(items).transform(A.classify_alerts)
 
 

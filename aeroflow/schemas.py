@@ -79,6 +79,8 @@ EVENT_FIELDS = ["flightdate", "uniquecarrier", "flightnum", "origin", "dest",
                 "depdelay", "arrdelay", "distance", "cancelled", "diverted"]
 REQUIRED_EVENT_FIELDS = EVENT_FIELDS[:8]
 MEASURE_FIELDS = ["depdelay", "arrdelay", "distance"]
+# Repeated in alerts and audit rows as they were received.
+ECHOED_FIELDS = EVENT_FIELDS[:5]
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("flightdate", T.StringType()),

@@ -19,7 +19,7 @@ from aeroflow import schemas as S
 from aeroflow.functions import payloads as P
 from aeroflow.operators import alerts as A
 from aeroflow.session import fresh_dir
-from aeroflow.streaming.monitor import once_per_batch_id, stream_records, table_stream
+from aeroflow.streaming.monitor import once_per_batch_id, stream_records, landed_stream
 
 
 def exactly_once_stream(deliveries: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def report_over_table(spark: SparkSession, data_dir: str, report: Callable[[Data
                       finish: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
     """Run a report as a stream over a folder's event batches and read the final result."""
     work = fresh_dir(spark, name)
-    records = exactly_once_stream(table_stream(spark, data_dir))
+    records = exactly_once_stream(landed_stream(spark, data_dir))
     q = run_report(records, report, f"{work}/result", f"{work}/checkpoint")
     q.awaitTermination()
     return finish(spark.read.parquet(f"{work}/result"))

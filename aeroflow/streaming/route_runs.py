@@ -24,7 +24,7 @@ from aeroflow.functions.parsing import strip_unicode
 from aeroflow.operators import alerts as A
 from aeroflow.session import fresh_dir
 from aeroflow.sources.tables import stored_table
-from aeroflow.streaming.monitor import table_stream
+from aeroflow.streaming.monitor import landed_stream
 from aeroflow.streaming.reports import exactly_once_stream
 
 #: Microseconds from one alert to the next at which a new run starts.
@@ -104,5 +104,5 @@ def persistent_runs(spark: SparkSession, folder: str, least_flights: int = 2) ->
 def persistent_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the deliveries as a stream, each once, and return the routes' runs of alerts."""
     folder = fresh_dir(spark, "route_runs")
-    run_route_runs(exactly_once_stream(table_stream(spark, data_dir)), folder).awaitTermination()
+    run_route_runs(exactly_once_stream(landed_stream(spark, data_dir)), folder).awaitTermination()
     return persistent_runs(spark, folder)

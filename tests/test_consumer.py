@@ -144,3 +144,13 @@ def test_exactly_once_drops_redelivered_batches(spark, mid_dir):
     once = Q.event_records_exactly_once_of(b)
     assert once.count() == Q.distinct_deliveries(b).selectExpr("sum(size(records))").first()[0]
     assert once.groupBy("batch_id", "item_index").count().filter("count > 1").count() == 0
+
+
+def test_numbers_are_echoed_as_received(spark):
+    # Made up for the test: a flight number with a fraction, and a repeated key.
+    text = json.dumps(BASE | {"depdelay": 75.0}).replace("335", "335.0").replace('"origin": "IAD"', '"origin": "XXX", "origin": "IAD"')
+    data = base64.b64encode(text.encode()).decode()
+    judged = V.judge_records(spark.createDataFrame([(1, 0, data)], "batch_id long, item_index int, data string"))
+    alert, audit = A.build_alerts(A.classify_alerts(judged)).first(), V.audit_events(judged).first()
+    assert (alert.message, alert.flightnum) == ("SEVERE_DEPARTURE_DELAY for WN 335.0 IAD->TPA", 335)
+    assert (audit.flightnum, audit.origin) == ("335.0", "IAD")
