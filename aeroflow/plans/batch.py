@@ -10,7 +10,6 @@ table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from aeroflow import schemas as S
 from aeroflow.functions.parsing import lenient_int
 from aeroflow.operators import cleaning as C
+from aeroflow.operators.joins import small_side
 from aeroflow.operators.partitioning import spread
 from aeroflow.session import fresh_dir, read_table
 from aeroflow.sources import tables
@@ -95,8 +95,16 @@ def copy_raw_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- upsert
 
-def merge_landing(spark: SparkSession, landing_raw: DataFrame, table_path: str,
-                  table_exists: bool) -> None:
+def current_flights(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The flights of an upserted table: of each month the version committed last.  None before the first merge."""
+    commits = tables.stored_table(spark, f"{table_path}/commits")
+    if commits is None:
+        return None
+    latest = commits.groupBy("flight_month").agg(F.max("version").alias("version"))  # one row per month
+    return spark.read.parquet(f"{table_path}/rows").join(F.broadcast(latest), ["flight_month", "version"], "left_semi")
+
+
+def merge_landing(spark: SparkSession, landing_raw: DataFrame, table_path: str) -> None:
     """Merge one landing's raw rows into the stored processed table by flight key.
 
     The stored table keeps the provenance columns, so the winner of a key is
@@ -104,26 +112,29 @@ def merge_landing(spark: SparkSession, landing_raw: DataFrame, table_path: str,
     the stored row and the landing's rows; rows failing the quality filter
     never replace a kept row.  The table is partitioned by the month of the
     flight date (0 without one), so all versions of a key share a partition,
-    and only partitions the landing reaches are read and rewritten.  Applying a
-    landing twice leaves the table unchanged.
+    and only months the landing reaches are read and written.
+
+    A merge never touches stored rows: it writes a new version of those months
+    and then commits them all with one small file.  A merge that stops before
+    that changes nothing and can be run again.  Applying a landing twice leaves
+    the flights unchanged.
     """
-    new = C.clean_flights(landing_raw, keep=S.PROVENANCE_COLUMNS)
-    if not table_exists:
-        tables.write_partitioned(new.withColumn("flight_month", flight_month()), table_path, by=["flight_month"])
+    new = C.clean_flights(landing_raw, keep=S.PROVENANCE_COLUMNS).withColumn("flight_month", flight_month()).checkpoint()
+    if new.isEmpty():
         return
-    months = new.select(flight_month().alias("flight_month")).distinct()
-    touched = (spark.read.parquet(table_path).join(months, "flight_month", "left_semi")
-               .select(*S.PROCESSED_COLUMNS, *S.PROVENANCE_COLUMNS))
-    merged = C.dedupe_flights(touched.unionByName(new), S.FLIGHT_KEY, C.latest_landing_first(),
-                              month_buckets=write_buckets(spark))
-    # Materialise before overwriting partitions of the table being read.
-    merged = merged.withColumn("flight_month", flight_month()).checkpoint(eager=True)
-    tables.write_partitioned(merged, table_path, by=["flight_month"])
+    months = new.select("flight_month").distinct()
+    stored, version = current_flights(spark, table_path), 1
+    if stored is not None:
+        version += spark.read.parquet(f"{table_path}/commits").agg(F.max("version")).first()[0]
+        touched = stored.join(small_side(months), "flight_month", "left_semi").select(*new.columns)
+        new = C.dedupe_flights(touched.unionByName(new), S.FLIGHT_KEY, C.latest_landing_first(), month_buckets=write_buckets(spark))
+    tables.write_partitioned(new.withColumn("version", F.lit(version)), f"{table_path}/rows", by=["flight_month", "version"])
+    months.select("flight_month", F.lit(version).alias("version")).coalesce(1).write.mode("append").parquet(f"{table_path}/commits")
 
 
 def flight_month():
     """Month of the flight date as a number such as 200801, 0 without a date."""
-    return F.coalesce(F.year("flightdate") * 100 + F.month("flightdate"), F.lit(0))
+    return F.coalesce(month_number("flightdate"), F.lit(0))
 
 
 def landing_day(col: str = "landed_at"):
@@ -136,33 +147,52 @@ def utc_date(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def run_upsert(spark: SparkSession, raw: DataFrame, table_path: str,
-               boundaries: Sequence[str]) -> DataFrame:
-    """Merge ``raw`` landing by landing, in windows of landing time split at ``boundaries``.
+def month_number(date):
+    """Month of a date as a number such as 200801."""
+    return F.year(date) * 100 + F.month(date)
+
+
+def write_landing_log(raw: DataFrame, path: str) -> None:
+    """Store raw rows by landing month, in order of landing day, so that a merge reads little more than its own day."""
+    log = raw.withColumn("landing_date", landing_day()).withColumn("landing_month", month_number("landing_date"))
+    tables.write_partitioned(log.repartitionByRange("landing_date", "line_no").sortWithinPartitions("landing_month", "landing_date"), path,
+                             by=["landing_month"])
 
-    Each window is one merge; a window covering several landing days gives the
-    same table as merging those days one by one, since the most recent
-    landing of a key wins either way.
+
+def run_upsert(spark: SparkSession, log_path: str, table_path: str, one_by_one: int | None = None) -> DataFrame:
+    """Merge all landing days of a log that the stored table lacks, in order, and return its flights.
+
+    Each day is one merge.  With ``one_by_one``, only that many of the newest
+    days are; the backlog before them is loaded in a single merge, which gives
+    the same table, since the most recent landing of a flight wins either way.
+    Merged days are recorded after their merge.
     """
-    edges = [None, *boundaries, None]
-    exists = tables.stored_table(spark, table_path) is not None
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        part = raw
-        if lo is not None:
-            part = part.filter(F.col("landed_at") >= F.lit(lo).cast("timestamp"))
-        if hi is not None:
-            part = part.filter(F.col("landed_at") < F.lit(hi).cast("timestamp"))
-        merge_landing(spark, part, table_path, exists)
-        exists = True
-    return spark.read.parquet(table_path)
+    log, ledger = spark.read.parquet(log_path), f"{table_path}/merged_days"
+    days, done = log.select("landing_date", "landing_month").distinct(), tables.stored_table(spark, ledger)
+    if done is not None:
+        days = days.join(done.select("landing_date"), "landing_date", "left_anti")
+    days = days.checkpoint()  # one row per landing day
+    waiting = [r[0] for r in days.orderBy("landing_date").collect()]
+    backlog = max(0, len(waiting) - one_by_one) if one_by_one is not None else 0
+    for merged in [waiting[:backlog], *([day] for day in waiting[backlog:])]:
+        if merged:
+            first, last = F.lit(merged[0]), F.lit(merged[-1])
+            landed = (F.col("landing_date").between(first, last)
+                      & F.col("landing_month").between(month_number(first), month_number(last)))
+            merge_landing(spark, log.filter(landed).join(F.broadcast(days), "landing_date", "left_semi"), table_path)
+            days.filter(landed).coalesce(1).write.mode("append").parquet(ledger)
+    flights = current_flights(spark, table_path)
+    return C.clean_flights(log.limit(0), keep=S.PROVENANCE_COLUMNS) if flights is None else flights
 
 
 def upsert_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processed flights kept current by merging landings; later landings replace earlier ones."""
+    """Processed flights kept current by merging landings; later landings replace earlier ones.
+
+    The backlog is loaded at once and the newest three landing days one by one.
+    """
     out = fresh_dir(spark, "flights_upserted")
-    stored = run_upsert(spark, raw_flights(spark, data_dir), out,
-                        ["2008-01-01 00:00:00", "2008-07-01 00:00:00", "2009-01-01 00:00:00"])
-    return stored.select(*S.PROCESSED_COLUMNS)
+    write_landing_log(raw_flights(spark, data_dir), f"{out}/log")
+    return run_upsert(spark, f"{out}/log", f"{out}/table", one_by_one=3).select(*S.PROCESSED_COLUMNS)
 
 
 # ---------------------------------------------------------------- incremental rebuild

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from aeroflow import schemas as S
@@ -43,13 +44,41 @@ def test_keys_unique_and_partitioning_independent(spark, small_dir):
     assert rows(u) == rows(B.processed_flights(raw.repartition(7)))
 
 
-def test_upsert_in_windows_equals_one_shot(spark, small_dir, tmp_path):
+def upsert(spark, raw, path, **how):
+    B.write_landing_log(raw, f"{path}/log")
+    return B.run_upsert(spark, f"{path}/log", f"{path}/table", **how)
+
+
+def test_upsert_day_by_day_equals_one_shot(spark, small_dir, tmp_path):
     raw = B.raw_flights(spark, small_dir)
     path = str(tmp_path / "u")
-    stored = B.run_upsert(spark, raw, path, ["2007-06-01 00:00:00", "2008-01-01 00:00:00", "2008-09-01 00:00:00"])
+    days = raw.select(B.landing_day().alias("d")).distinct().orderBy("d").collect()
+    early = raw.filter(B.landing_day() <= F.lit(days[5].d))
+    assert rows(upsert(spark, early, path)) == rows(B.processed_flights(early))  # six merges
+    stored = upsert(spark, raw, path, one_by_one=2)
     assert rows(stored) == rows(B.processed_flights(raw))
-    B.merge_landing(spark, raw.filter(F.col("landed_at") >= F.lit("2008-09-01").cast("timestamp")), path, True)
-    assert rows(spark.read.parquet(path)) == rows(B.processed_flights(raw))
+    B.merge_landing(spark, raw.filter(F.col("landed_at") >= F.lit("2008-09-01").cast("timestamp")), f"{path}/table")
+    assert rows(B.current_flights(spark, f"{path}/table")) == rows(B.processed_flights(raw))
+
+
+def test_a_merge_that_stops_loses_nothing(spark, small_dir, tmp_path, monkeypatch):
+    raw = B.raw_flights(spark, small_dir)
+    early, path = raw.filter("landed_at < '2008-06-01'"), str(tmp_path / "u")
+    before = rows(upsert(spark, early, path, one_by_one=0))
+    write = tables.write_partitioned
+
+    def stop(df, folder, **by):
+        """Write a part of the rows, then fail, as a lost driver would."""
+        write(df.limit(50), folder, **by)
+        raise RuntimeError("stopped")
+
+    B.write_landing_log(raw, f"{path}/log")
+    monkeypatch.setattr(tables, "write_partitioned", stop)
+    with pytest.raises(RuntimeError):
+        B.run_upsert(spark, f"{path}/log", f"{path}/table", one_by_one=0)
+    monkeypatch.setattr(tables, "write_partitioned", write)
+    assert rows(B.current_flights(spark, f"{path}/table")) == before
+    assert rows(B.run_upsert(spark, f"{path}/log", f"{path}/table", one_by_one=0)) == rows(B.processed_flights(raw))
 
 
 def test_incremental_law_and_restart(spark, small_dir, tmp_path):

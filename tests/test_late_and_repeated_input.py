@@ -31,8 +31,9 @@ def test_second_upsert_keeps_stored_rows(spark, small_dir):
     raw = read_table(spark, small_dir, "flight_records").filter("landed_at < '2007-04-01'")
     first, second = raw.filter("landed_at < '2007-03-01'"), raw.filter("landed_at >= '2007-03-01'")
     path = fresh_dir(spark, "second-upsert") + "/table"
-    batch.run_upsert(spark, first, path, [])
-    got = batch.run_upsert(spark, second, path, []).select(*S.FLIGHT_KEY)
+    batch.merge_landing(spark, first, path)
+    batch.merge_landing(spark, second, path)
+    got = batch.current_flights(spark, path).select(*S.FLIGHT_KEY)
     expected = batch.processed_flights(raw).select(*S.FLIGHT_KEY)
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
@@ -43,9 +44,10 @@ def test_landing_again_without_a_date_replaces_the_stored_row(spark, small_dir):
     values = {"month": F.lit("13"), "distance": F.lit("100"), "arrdelay": F.lit("5"), "depdelay": F.lit("5")}
     one = spark.createDataFrame([raw.first()], raw.schema).withColumns(values)
     path = fresh_dir(spark, "no-date-upsert") + "/table"
-    batch.run_upsert(spark, one, path, [])
+    batch.merge_landing(spark, one, path)
     later = one.withColumn("month", F.lit("14")).withColumn("landed_at", F.expr("landed_at + INTERVAL 1 DAY"))
-    assert [r["month"] for r in batch.run_upsert(spark, later, path, []).collect()] == [14]
+    batch.merge_landing(spark, later, path)
+    assert [r["month"] for r in batch.current_flights(spark, path).collect()] == [14]
 
 
 def test_turnaround_gap_ignores_the_session_time_zone(spark, small_dir):
