@@ -67,7 +67,9 @@ def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_repeats: int = MA
                    max_repeats).write.mode("overwrite").parquet(path)
     targets = spark.read.parquet(path)
     rate = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(max_repeats)))
-    chance = F.pmod(F.xxhash64(F.col("document.doc_id"), F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    # Rows without an id are told apart by their text.
+    key = [F.col("document.doc_id"), F.when(F.col("document.doc_id").isNull(), F.col("document.text")), F.lit(seed)]
+    chance = F.pmod(F.xxhash64(*key), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return (sized.join(targets, F.col("document.source").eqNullSafe(targets["source"])).drop("source")
             .withColumn("copies", (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")))
 

@@ -7,6 +7,8 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from aeroflow.llm import decontamination, mixing, quality_rules, url_filters
 
 ODD_TEXTS = [None, "", " ", "one", "a b c a b c a b c", "x\ny\n\nx\n x\n", "É é # $ *\u3000w", "the end of the line " * 30,
@@ -160,3 +162,10 @@ def test_mined_rules_block_their_combination(spark):
     rows = [([".spam", "/buy"], True)] * 20 + [([".spam", "/about"], False)] * 20 + [([".shop", "/buy"], False)] * 20
     rules = url_filters.mine_rules(spark.createDataFrame(rows, "tokens array<string>, blocked boolean")).collect()
     assert [sorted(r["antecedent"]) for r in rules] == [[".spam", "/buy"]]
+
+
+def test_rows_without_an_id_draw_on_their_own(spark):
+    rows = [(None, s, f"{s} {i}") for s in "abcdef" for i in range(200)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string")).cache()
+    copies = {r[0]: r[1] for r in mixed.groupBy("document.source").agg(F.collect_set("copies")).collect()}
+    assert any(len(c) > 1 for c in copies.values())
