@@ -169,3 +169,14 @@ def test_rows_without_an_id_draw_on_their_own(spark):
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string")).cache()
     copies = {r[0]: r[1] for r in mixed.groupBy("document.source").agg(F.collect_set("copies")).collect()}
     assert any(len(c) > 1 for c in copies.values())
+
+
+def test_long_urls_have_few_combinations(spark):
+    long = "https://spam.org/" + "/".join(f"s{k}" for k in range(200))
+    urls = [long] * 5 + [f"{long[:60 + 20 * k]}/x" for k in range(40)] + [f"https://a.org/{k}" for k in range(20)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = (url_filters.HostRule("block", "spam.org", "/"),)
+    assert url_filters.judge_urls(pages, rules).filter("verdict = 'block'").count() == 45
+    tokens = url_filters._tokens(*url_filters.split_url(F.col("url"))).alias("tokens")
+    mined = url_filters.mine_rules(pages.select(tokens, F.col("url").contains("spam").alias("blocked")))
+    assert 0 < mined.count() < 45 * 2 ** url_filters.MOST_TOKENS
