@@ -1,8 +1,7 @@
 """Rule-based quality filtering: text statistics and a threshold table compiled into one projection.
 
 Everything runs as built-in Spark expressions.  A NULL or empty text has no
-words and fails the base rules; extra columns of the input are ignored by
-:func:`text_statistics` and kept by :func:`keep_good_documents`.
+words and fails the base rules; extra columns of the input are ignored.
 """
 
 from __future__ import annotations
