@@ -182,21 +182,25 @@ def delay_by_origin_state(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg("arrdelay").alias("avg_arrdelay")))
 
 
-def scheduled_departure_utc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scheduled departures converted from the origin airport's local time to UTC.
+def with_departure_utc(u: DataFrame, airports: DataFrame) -> DataFrame:
+    """Flights from known airports with ``dep_scheduled_utc``, the scheduled departure as an instant, and ``tz_name``.
 
     A wall time inside a daylight-saving gap moves forward by the gap; one
     that occurs twice takes the earlier offset.
     """
-    u = flights(spark, data_dir).filter(F.col("dep_scheduled_ts").isNotNull())
-    ap = small_side(read_table(spark, data_dir, "airports").select("iata", "tz_name"))
+    ap = small_side(airports.select("iata", "tz_name"))
     ts = F.col("dep_scheduled_ts")
     instant = F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
                                F.second(ts).cast("decimal(8,6)"), F.col("tz_name"))
+    return (u.filter(ts.isNotNull()).join(ap, u["origin"] == ap["iata"], "inner").drop("iata")
+            .withColumn("dep_scheduled_utc", instant))
+
+
+def scheduled_departure_utc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled departures converted from the origin airport's local time to UTC."""
     offset = (F.unix_micros(F.from_utc_timestamp(F.col("dep_scheduled_utc"), F.col("tz_name")))
               - F.unix_micros(F.col("dep_scheduled_utc"))) / F.lit(60_000_000)
-    return (u.join(ap, u["origin"] == ap["iata"], "inner")
-            .withColumn("dep_scheduled_utc", instant)
+    return (with_departure_utc(flights(spark, data_dir), read_table(spark, data_dir, "airports"))
             .select("flightdate", "flightnum", "origin", "dest", "dep_scheduled_ts", "tz_name",
                     "dep_scheduled_utc", offset.cast("int").alias("utc_offset_minutes")))
 

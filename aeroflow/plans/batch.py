@@ -38,6 +38,11 @@ def processed_flights(raw: DataFrame) -> DataFrame:
     return C.clean_flights(raw)
 
 
+def landed_flights(raw: DataFrame) -> DataFrame:
+    """The processed columns of every landed flight, early ones included: no quality filter, latest landing of each key."""
+    return C.finish_flights(C.dedupe_flights(C.typed_flights(raw)))
+
+
 def write_buckets(spark: SparkSession) -> int:
     """Hash buckets per month for tables written partitioned by year and month.
 

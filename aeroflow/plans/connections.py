@@ -18,8 +18,14 @@ def minute_of(ts: Column) -> Column:
     return F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint") * DAY + F.hour(ts) * 60 + F.minute(ts)
 
 
-def flown(u: DataFrame) -> DataFrame:
-    """Flights that were neither cancelled nor diverted, with both airports and a scheduled departure.
+def local_time(minute: Column) -> Column:
+    """The local time that :func:`minute_of` gives ``minute`` for."""
+    day = F.date_from_unix_date(F.floor(minute / DAY).cast("int"))
+    return day.cast("timestamp_ntz") + F.make_dt_interval(mins=F.pmod(minute, F.lit(DAY)).cast("int"))
+
+
+def timetable(u: DataFrame) -> DataFrame:
+    """Flights with both airports and a scheduled departure.
 
     Adds ``departs`` and ``arrives``, the scheduled times in minutes.  The
     arrival is the first moment after the departure that shows the scheduled
@@ -28,12 +34,16 @@ def flown(u: DataFrame) -> DataFrame:
     clock = minute_of(scheduled_departure(F.lit("1970-01-01").cast("date"), F.col("crsarrtime")))
     departs = minute_of(F.col("dep_scheduled_ts"))
     after = F.pmod(clock - departs, F.lit(DAY))
-    return (u.filter(~F.coalesce("cancelled", F.lit(False)) & ~F.coalesce("diverted", F.lit(False))
-                     & F.col("dep_scheduled_ts").isNotNull() & (F.col("origin") != "") & (F.col("dest") != ""))
+    return (u.filter(F.col("dep_scheduled_ts").isNotNull() & (F.col("origin") != "") & (F.col("dest") != ""))
             .withColumn("departs", departs)
             .withColumn("arrives", departs + F.when(after == 0, DAY).otherwise(after)))
 
 
+def took_place() -> Column:
+    """True for flights that were neither cancelled nor diverted, as far as is known."""
+    return ~F.coalesce("cancelled", F.lit(False)) & ~F.coalesce("diverted", F.lit(False))
+
+
 def missed_connections_of(u: DataFrame, shortest: int = SHORTEST, longest: int = LONGEST) -> DataFrame:
     """Per airport the scheduled connections, and those that the first flight's delay breaks.
 
@@ -45,7 +55,7 @@ def missed_connections_of(u: DataFrame, shortest: int = SHORTEST, longest: int =
     running sums per airport and day, and over the days of an airport, then
     hold the departures up to each minute.
     """
-    flights = flown(u).select("origin", "dest", "departs", "arrives", F.col("arrdelay").cast("bigint").alias("delay"))
+    flights = timetable(u.filter(took_place())).select("origin", "dest", "departs", "arrives", F.col("arrdelay").cast("bigint").alias("delay"))
     early, late = F.col("arrives") + shortest - 1, F.col("arrives") + longest
     # Departures up to here come too early for the delayed flight.
     reached = F.least(late, F.greatest(early, early + F.col("delay")))

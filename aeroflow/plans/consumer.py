@@ -86,8 +86,8 @@ def event_records_exactly_once_of(batches: DataFrame) -> DataFrame:
     return outcomes_of(exactly_once_records(batches))
 
 
-def typed_events_of(judged: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Processed records as a typed table, one row per sequence number."""
+def typed_events_of(judged: DataFrame, dedupe: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Processed records as a typed table, one row per sequence number, with the ``keep`` columns of the records."""
     def clean_text(f: str):
         return F.upper(F.regexp_replace(P.variant_text(F.col(f"f_{f}")), r"(?U)^\s+|\s+$", ""))
 
@@ -104,7 +104,7 @@ def typed_events_of(judged: DataFrame, dedupe: bool = True) -> DataFrame:
                      clean_text("origin").alias("origin"), clean_text("dest").alias("dest"),
                      F.col("n_depdelay").alias("depdelay"), F.col("n_arrdelay").alias("arrdelay"),
                      F.col("n_distance").alias("distance"),
-                     flag("cancelled").alias("cancelled"), flag("diverted").alias("diverted")))
+                     flag("cancelled").alias("cancelled"), flag("diverted").alias("diverted"), *keep))
     return typed.dropDuplicates(["sequence_number"]) if dedupe else typed
 
 
