@@ -1,7 +1,8 @@
-"""Learned models over the processed flight history (Spark MLlib).
+"""Learned models of delays and routes (Spark MLlib).
 
-Features are facts known before departure: carrier, route, scheduled hour,
-weekday, month and distance, plus the origin airport's position.  Training
+Delays are learned from the history of finished flights, by facts known before
+departure: carrier, route, scheduled hour, weekday, month, distance, the
+weather forecast and how late the aircraft's previous flight ran.  Training
 uses the flights before a cut-off date and scoring the flights from it on,
 so every model is judged on later, unseen flights.  Categorical codes are
 indexed with an "unknown" bucket, so codes first seen after training still
@@ -17,43 +18,42 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroflow.operators.joins import small_side
 from aeroflow.plans.analytics import flights
 from aeroflow.session import fresh_dir, read_table, shared_dir
 
-CATEGORICAL = ["uniquecarrier", "origin", "dest"]
+CATEGORICAL = ["uniquecarrier", "origin", "dest", "forecast"]
+CALENDAR = ["hour", "weekday", "month_of_year"]
+NUMERIC = ["distance_known", "inbound_late", "inbound_early"]
 DEFAULT_CUTOFF = "2008-07-01"
 
 
-def departure_features(u: DataFrame, airports: DataFrame | None = None) -> DataFrame:
-    """Pre-departure facts of each flight with a known date and scheduled time."""
-    df = (u.filter(F.col("flightdate").isNotNull() & F.col("dep_scheduled_ts").isNotNull())
-          .withColumn("hour", F.hour("dep_scheduled_ts").cast("double"))
-          .withColumn("weekday", F.dayofweek("flightdate").cast("double"))
-          .withColumn("month_of_year", F.month("flightdate").cast("double"))
-          .withColumn("distance_d", F.coalesce(F.col("distance"), F.lit(0)).cast("double"))
-          .withColumns({c: F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit("?")) for c in CATEGORICAL}))
-    if airports is not None:
-        ap = small_side(airports.select(F.col("iata"), F.col("lat").alias("origin_lat"),
-                                        F.col("lon").alias("origin_lon")))
-        df = (df.join(ap, df["origin"] == ap["iata"], "left").drop("iata")
-              .fillna(0.0, subset=["origin_lat", "origin_lon"]))
-    return df
-
-
-def _feature_stages(numeric: list[str]) -> list:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                        outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    hours = OneHotEncoder(inputCols=["hour", "weekday", "month_of_year"],
-                          outputCols=["hour_vec", "weekday_vec", "month_vec"], handleInvalid="keep")
-    asm = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["hour_vec", "weekday_vec", "month_vec"]
-                          + numeric, outputCol="raw_features", handleInvalid="keep")
-    scale = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
-    return [*idx, enc, hours, asm, scale]
+def departure_features(history: DataFrame) -> DataFrame:
+    """What is known of each flight before it departs; a flight recorded twice counts once.
+
+    Codes and forecasts are compared without case and outer spaces.  A missing
+    distance counts as 0 and a missing previous flight as one that was on time.
+    """
+    inbound = F.coalesce("inbound_delay", F.lit(0)).cast("double")
+    return (history.dropDuplicates(["history_id"])
+            .withColumns({c: F.coalesce(F.nullif(F.upper(F.trim(c)), F.lit("")), F.lit("?")) for c in CATEGORICAL})
+            .withColumns({
+                "hour": F.floor(F.coalesce("crsdeptime", F.lit(0)) / 100).cast("double"),
+                "weekday": F.coalesce(F.dayofweek("flightdate"), F.lit(0)).cast("double"),
+                "month_of_year": F.coalesce(F.month("flightdate"), F.lit(0)).cast("double"),
+                "distance_known": F.coalesce("distance", F.lit(0)).cast("double"),
+                "inbound_late": F.greatest(inbound, F.lit(0.0)), "inbound_early": F.least(inbound, F.lit(0.0)),
+                "isdelayed": F.col("arrdelay") > 15}))
+
+
+def _feature_stages() -> list:
+    encoded = [f"{c}_vec" for c in CATEGORICAL + CALENDAR]
+    return [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep"),
+            OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL] + CALENDAR, outputCols=encoded, handleInvalid="keep"),
+            VectorAssembler(inputCols=encoded + NUMERIC, outputCol="raw_features"),
+            StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)]
 
 
 def materialized(df: DataFrame) -> DataFrame:
@@ -79,43 +79,32 @@ def saved(model: PipelineModel, name: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def split_by_date(df: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
-    before = F.col("flightdate") < F.to_date(F.lit(cutoff))
-    return df.filter(before), df.filter(~before)
+def scored_later(features: DataFrame, estimator, label: Column, name: str, cutoff: str) -> DataFrame:
+    """Learn ``label`` from the flights before ``cutoff`` that have one; score all flights from then on."""
+    rows, first = materialized(features), F.to_date(F.lit(cutoff))
+    learned = rows.filter(F.col("flightdate") < first).withColumn("label", label.cast("double")).filter("label IS NOT NULL")
+    return saved(Pipeline(stages=[*_feature_stages(), estimator]).fit(learned), name).transform(
+        rows.filter(F.col("flightdate") >= first))
 
 
-def train_delay_classifier(train: DataFrame, max_iter: int = 30):
-    """Logistic regression for ``isdelayed`` from pre-departure features."""
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.1)
-    stages = _feature_stages(["distance_d", "origin_lat", "origin_lon"])
-    return Pipeline(stages=[*stages, lr]).fit(train.withColumn("label", F.col("isdelayed").cast("double")))
+FLIGHT = ["history_id", "flightdate", "uniquecarrier", "origin", "dest"]
 
 
 def delay_classifier(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Late-arrival probability for every flight from ``cutoff`` on, learned from earlier flights."""
-    u = flights(spark, data_dir)
-    feats = materialized(departure_features(u, read_table(spark, data_dir, "airports")))
-    train, test = split_by_date(feats, cutoff)
-    model = saved(train_delay_classifier(train), "delay_classifier")
-    scored = model.transform(test.withColumn("label", F.col("isdelayed").cast("double")))
-    p_late = vector_to_array(F.col("probability"))[1]
-    return scored.select("flightdate", "flightnum", "origin", "dest", "uniquecarrier", "isdelayed",
-                         p_late.alias("delay_probability"),
-                         (F.col("prediction") == F.lit(1.0)).alias("predicted_delayed"))
+    """Probability of arriving more than 15 minutes late for every flight from ``cutoff`` on, learned from earlier ones."""
+    learner = LogisticRegression(maxIter=50, regParam=0.01)
+    scored = scored_later(departure_features(read_table(spark, data_dir, "flight_history")), learner, F.col("isdelayed"),
+                          "delay_classifier", cutoff)
+    return scored.select(*FLIGHT, "isdelayed", vector_to_array("probability")[1].alias("delay_probability"),
+                         (F.col("prediction") == 1).alias("predicted_delayed"))
 
 
 def arrival_delay_regression(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Predicted arrival delay minutes for every flight from ``cutoff`` on."""
-    u = flights(spark, data_dir)
-    feats = materialized(departure_features(u, read_table(spark, data_dir, "airports")))
-    train, test = split_by_date(feats, cutoff)
-    lr = LinearRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.1)
-    stages = _feature_stages(["distance_d", "origin_lat", "origin_lon"])
-    model = saved(Pipeline(stages=[*stages, lr]).fit(train.withColumn("label", F.col("arrdelay").cast("double"))),
-                  "arrival_delay_regression")
-    scored = model.transform(test)
-    return scored.select("flightdate", "flightnum", "origin", "dest", "uniquecarrier", "arrdelay",
-                         F.col("prediction").alias("predicted_arrdelay"))
+    """Predicted arrival delay in minutes for every flight from ``cutoff`` on, learned from earlier ones."""
+    learner = LinearRegression(maxIter=50, regParam=0.1)
+    scored = scored_later(departure_features(read_table(spark, data_dir, "flight_history")), learner, F.col("arrdelay"),
+                          "arrival_delay_regression", cutoff)
+    return scored.select(*FLIGHT, "arrdelay", F.col("prediction").alias("predicted_arrdelay"))
 
 
 def route_profiles(u: DataFrame) -> DataFrame:

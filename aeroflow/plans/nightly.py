@@ -29,12 +29,13 @@ def clean_landed_flights(raw: DataFrame) -> DataFrame:
 
 
 def run_nightly_load(spark: SparkSession, raw_database: str, raw_table: str, out_path: str,
-                     database: str = "flights", table: str = "flights_processed") -> DataFrame:
+                     database: str = "flights", table: str = "flights_processed",
+                     mixed_headers: bool = False) -> DataFrame:
     """Clean all rows behind a raw catalog table, store them by month and register the result.
 
     The raw table is known by its name alone.  Months that the run has no rows
-    for stay as they are.
+    for stay as they are.  ``mixed_headers`` allows CSV files of different columns.
     """
-    raw = tables.scan_raw_table(spark, raw_database, raw_table)
+    raw = tables.scan_raw_table(spark, raw_database, raw_table, mixed_headers)
     tables.write_partitioned(clean_landed_flights(raw), out_path)
     return tables.register_processed_table(spark, database, table, out_path).select(*S.PROCESSED_COLUMNS)

@@ -1,25 +1,30 @@
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.sql import functions as F
 
 from aeroflow.plans import analytics as A
 from aeroflow.plans import models as M
 
 
-def test_classifier_beats_chance_on_later_flights(spark, mid_dir):
-    scored = M.delay_classifier(spark, mid_dir).withColumn("label", F.col("isdelayed").cast("double"))
-    assert scored.filter(F.col("flightdate") < F.lit(M.DEFAULT_CUTOFF).cast("date")).count() == 0
+def later_flights(spark, folder):
+    history = spark.read.parquet(f"{folder}/flight_history.parquet")
+    return history.filter(F.col("flightdate") >= F.lit(M.DEFAULT_CUTOFF).cast("date")).dropDuplicates(["history_id"])
+
+
+def test_classifier_tells_late_flights_apart(spark, mid_dir):
+    scored = M.delay_classifier(spark, mid_dir).cache()
+    assert scored.count() == later_flights(spark, mid_dir).count()
     assert scored.filter(~F.col("delay_probability").between(0.0, 1.0)).count() == 0
-    auc = BinaryClassificationEvaluator(rawPredictionCol="delay_probability", labelCol="label").evaluate(scored)
-    assert auc > 0.5
+    known = scored.filter("isdelayed IS NOT NULL").withColumn("label", F.col("isdelayed").cast("double"))
+    assert BinaryClassificationEvaluator(rawPredictionCol="delay_probability", labelCol="label").evaluate(known) > 0.7
 
 
-def test_regression_scores_every_later_flight(spark, small_dir):
-    u = A.flights(spark, small_dir)
-    later = u.filter((F.col("flightdate") >= F.lit(M.DEFAULT_CUTOFF).cast("date"))
-                     & F.col("dep_scheduled_ts").isNotNull())
-    got = M.arrival_delay_regression(spark, small_dir)
-    assert got.count() == later.count()
-    assert got.filter(F.col("predicted_arrdelay").isNull()).count() == 0
+def test_regression_beats_the_mean_on_later_flights(spark, mid_dir, odd_dir):
+    scored = M.arrival_delay_regression(spark, mid_dir).cache()
+    assert scored.count() == later_flights(spark, mid_dir).count()
+    assert RegressionEvaluator(predictionCol="predicted_arrdelay", labelCol="arrdelay", metricName="r2").evaluate(
+        scored.filter("arrdelay IS NOT NULL")) > 0.15
+    odd = M.arrival_delay_regression(spark, odd_dir)
+    assert odd.count() == later_flights(spark, odd_dir).count() and odd.filter("predicted_arrdelay IS NULL").count() == 0
 
 
 def test_every_route_gets_one_cluster(spark, small_dir):
