@@ -9,11 +9,11 @@ from aeroflow.streaming import monitor as M
 from aeroflow.streaming import reports as R
 
 REPORTS = [
-    (R.alert_counts_hourly, R.finish_alert_counts_hourly),
-    (R.event_rate_by_key, R.finish_event_rate_by_key),
-    (R.dedup_alerts, R.finish_dedup_alerts),
-    (R.running_quality, lambda d: d),
-    (R.distinct_flights_hourly, R.finish_distinct_flights_hourly),
+    (R.alert_counts_hourly, R.finish_alert_counts_hourly, ["w", "alert_type"]),
+    (R.event_rate_by_key, R.finish_event_rate_by_key, ["partition_key", "w"]),
+    (R.dedup_alerts, R.finish_dedup_alerts, R.IDENTITY),
+    (R.running_quality, lambda d: d, ["partition_key"]),
+    (R.distinct_flights_hourly, R.finish_distinct_flights_hourly, ["w"]),
 ]
 
 
@@ -21,15 +21,40 @@ def sorted_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((v is None, str(v)) for v in t))
 
 
-@pytest.mark.parametrize("report,finish", REPORTS, ids=[r.__name__ for r, _ in REPORTS])
-def test_stream_report_equals_batch_and_survives_restart(spark, small_dir, tmp_path, report, finish):
-    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
-    R.run_report(R.exactly_once_stream(M.table_stream(spark, small_dir)), report, out, cp).awaitTermination()
-    streamed = sorted_rows(finish(spark.read.parquet(out)))
-    batch = sorted_rows(finish(report(R.exactly_once_stream(Q.deliveries(spark, small_dir)))))
-    assert streamed == batch
-    R.run_report(R.exactly_once_stream(M.table_stream(spark, small_dir)), report, out, cp).awaitTermination()
-    assert sorted_rows(finish(spark.read.parquet(out))) == streamed
+@pytest.mark.parametrize("report,finish,keys", REPORTS, ids=[r[0].__name__ for r in REPORTS])
+def test_stream_report_equals_batch_and_survives_restart(spark, small_dir, tmp_path, report, finish, keys):
+    out, cp, landed = (str(tmp_path / name) for name in ("out", "cp", "landed"))
+    deliveries = Q.deliveries(spark, small_dir)
+    late = F.col("batch_id") % 3 == 0
+    expected = report(R.exactly_once_stream(deliveries))
+    for part in (~late, late, None):  # two micro-batches, and a restart with nothing new
+        if part is not None:
+            deliveries.filter(part).coalesce(1).write.mode("append").parquet(landed)
+        R.run_report(R.exactly_once_stream(M.read_event_stream(spark, landed)), report, out, cp).awaitTermination()
+    assert spark.read.parquet(out).select("epoch").distinct().count() == 2
+    assert sorted_rows(finish(R.latest_results(spark, out, keys, expected.schema))) == sorted_rows(finish(expected))
+
+
+def test_first_alerts_are_published_once(spark, small_dir, tmp_path):
+    out, cp, landed, messages = (str(tmp_path / name) for name in ("out", "cp", "landed", "messages"))
+    deliveries = Q.deliveries(spark, small_dir)
+    # The second part repeats all alerts of the first, as new deliveries.
+    parts = [deliveries.filter("batch_id % 2 = 0"), deliveries.withColumn("batch_id", F.col("batch_id") + 1_000_000)]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(landed)
+        R.run_report(R.exactly_once_stream(M.read_event_stream(spark, landed)), R.dedup_alerts, out, cp,
+                     messages_path=messages).awaitTermination()
+    sent = spark.read.parquet(messages).filter("channel = 'topic'")
+    fields = ", ".join(f"{c} string" for c in R.IDENTITY)
+    flights = sent.select(F.from_json("body", fields).alias("a"), "epoch").select("a.*", "epoch")
+    assert flights.select(*R.IDENTITY).distinct().count() == sent.count() > 0
+    assert sent.select("epoch").distinct().count() == 2
+    assert sent.count() == R.stream_dedup_alerts(spark, small_dir).count()
+
+
+def test_a_stream_without_alerts_has_an_empty_report(spark, small_dir, tmp_path):
+    schema = R.alert_counts_hourly(R.exactly_once_stream(Q.deliveries(spark, small_dir))).schema
+    assert R.latest_results(spark, str(tmp_path / "none"), ["w", "alert_type"], schema).count() == 0
 
 
 def test_running_quality_sums_to_distinct_items(spark, small_dir):
