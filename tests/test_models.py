@@ -15,14 +15,14 @@ def test_classifier_tells_late_flights_apart(spark, mid_dir):
     assert scored.count() == later_flights(spark, mid_dir).count()
     assert scored.filter(~F.col("delay_probability").between(0.0, 1.0)).count() == 0
     known = scored.filter("isdelayed IS NOT NULL").withColumn("label", F.col("isdelayed").cast("double"))
-    assert BinaryClassificationEvaluator(rawPredictionCol="delay_probability", labelCol="label").evaluate(known) > 0.7
+    assert BinaryClassificationEvaluator(rawPredictionCol="delay_probability", labelCol="label").evaluate(known) > 0.78
 
 
 def test_regression_beats_the_mean_on_later_flights(spark, mid_dir, odd_dir):
     scored = M.arrival_delay_regression(spark, mid_dir).cache()
     assert scored.count() == later_flights(spark, mid_dir).count()
     assert RegressionEvaluator(predictionCol="predicted_arrdelay", labelCol="arrdelay", metricName="r2").evaluate(
-        scored.filter("arrdelay IS NOT NULL")) > 0.15
+        scored.filter("arrdelay IS NOT NULL")) > 0.23
     odd = M.arrival_delay_regression(spark, odd_dir)
     assert odd.count() == later_flights(spark, odd_dir).count() and odd.filter("predicted_arrdelay IS NULL").count() == 0
 
