@@ -154,3 +154,13 @@ def test_numbers_are_echoed_as_received(spark):
     alert, audit = A.build_alerts(A.classify_alerts(judged)).first(), V.audit_events(judged).first()
     assert (alert.message, alert.flightnum) == ("SEVERE_DEPARTURE_DELAY for WN 335.0 IAD->TPA", 335)
     assert (audit.flightnum, audit.origin) == ("335.0", "IAD")
+
+
+def test_quarantine_files_are_shared_by_tasks_one_for_each_delivery(spark, tmp_path):
+    bad = b64(json.dumps({**BASE, "distance": 0}))
+    df = spark.createDataFrame([delivery(k % 50, [bad, bad]) for k in range(60)], S.EVENT_BATCH_SCHEMA)
+    M.write_quarantine(Q.judged_records(df), str(tmp_path / "q"))
+    files = list((tmp_path / "q").glob("batch_id=*/part-*"))
+    assert len(files) == len({f.parent for f in files}) == 50
+    assert len({f.name.split("-")[1] for f in files}) > 1
+    assert spark.read.text(str(tmp_path / "q")).count() == 100
