@@ -164,3 +164,11 @@ def test_quarantine_files_are_shared_by_tasks_one_for_each_delivery(spark, tmp_p
     assert len(files) == len({f.parent for f in files}) == 50
     assert len({f.name.split("-")[1] for f in files}) > 1
     assert spark.read.text(str(tmp_path / "q")).count() == 100
+
+
+def test_a_longer_stream_has_larger_micro_batches(spark, small_dir, tmp_path):
+    sizes = []
+    stream = M.landed_stream(spark, small_dir, steps=2, most=1)
+    (stream.writeStream.foreachBatch(lambda df, _: sizes.append(df.count())).option("checkpointLocation", str(tmp_path / "cp"))
+     .trigger(availableNow=True).start().awaitTermination())
+    assert len(sizes) <= 2 and sum(sizes) == Q.deliveries(spark, small_dir).count()
