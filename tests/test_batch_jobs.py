@@ -93,6 +93,14 @@ def test_incremental_law_and_restart(spark, small_dir, tmp_path):
     assert days.count() == days.distinct().count() == raw.select(B.landing_day()).distinct().count()
 
 
+def test_incremental_runs_share_one_reading_of_the_text_columns(spark, small_dir, tmp_path, monkeypatch):
+    raw, read = B.raw_flights(spark, small_dir), []
+    typed = C.typed_flights
+    monkeypatch.setattr(C, "typed_flights", lambda df: read.append(1) or typed(df))
+    table = B.run_incremental(spark, raw, str(tmp_path / "inc"), str(tmp_path / "ledger"), group="year")
+    assert len(read) == 1 and table.count() > 0
+
+
 def test_landing_day_is_utc(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
