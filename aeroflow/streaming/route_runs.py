@@ -37,13 +37,15 @@ Run = tuple[int, int, int, list[str]]
 
 def join_runs(runs: Iterable[Run], gap: int = GAP) -> list[Run]:
     """Join runs, or single alerts, with less than ``gap`` between them."""
-    joined: list[Run] = []
+    joined: list[tuple[int, int, int, set[str]]] = []
     for started, ended, alerts, flights in sorted(runs, key=lambda r: r[0]):
         if joined and started - joined[-1][1] < gap:
             first, last, n, known = joined.pop()
-            started, ended, alerts, flights = first, max(last, ended), n + alerts, sorted({*known, *flights})
-        joined.append((started, ended, alerts, list(flights)))
-    return joined
+            known.update(flights)
+            joined.append((first, max(last, ended), n + alerts, known))
+        else:
+            joined.append((started, ended, alerts, set(flights)))
+    return [(started, ended, alerts, sorted(flights)) for started, ended, alerts, flights in joined]
 
 
 def route_alerts(records: DataFrame) -> DataFrame:

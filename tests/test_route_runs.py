@@ -53,3 +53,19 @@ def test_a_late_alert_joins_two_runs():
     assert len(apart) == 2
     assert route_runs.join_runs([*apart, (5 * hour, 5 * hour, 1, ["a"])]) == [(0, 10 * hour, 3, ["a", "b"])]
     assert len(route_runs.join_runs([(0, 0, 1, ["a"]), (6 * hour, 6 * hour, 1, ["a"])])) == 2
+
+
+def test_joining_a_long_run_sorts_its_flights_once():
+    class Flight(str):
+        """Counts comparisons."""
+
+        compared = 0
+
+        def __lt__(self, other):
+            Flight.compared += 1
+            return str.__lt__(self, other)
+
+    n = 1000
+    joined = route_runs.join_runs([(k, k, 1, [Flight(k * 7919 % n)]) for k in range(n)])
+    assert joined == [(0, n - 1, n, sorted(str(k) for k in range(n)))]
+    assert Flight.compared < 20 * n
