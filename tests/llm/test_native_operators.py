@@ -1,7 +1,9 @@
 """Operators written as Spark expressions, against plain Python versions on rows made up for the tests."""
 
 import hashlib
+import itertools
 import os
+import random
 import re
 from collections import Counter
 
@@ -180,3 +182,24 @@ def test_long_urls_have_few_combinations(spark):
     tokens = url_filters._tokens(*url_filters.split_url(F.col("url"))).alias("tokens")
     mined = url_filters.mine_rules(pages.select(tokens, F.col("url").contains("spam").alias("blocked")))
     assert 0 < mined.count() < 45 * 2 ** url_filters.MOST_TOKENS
+
+
+def test_all_tokens_of_long_urls_take_part(spark):
+    # Made up: only together do the last two tokens go with blocked URLs, and ten others do so more clearly.
+    long = [f"/a{k}" for k in range(12)] + ["/x", "/y"]
+    rows = [(long, True)] * 20 + [(["/x"], False)] * 30 + [(["/y"], False)] * 30
+    rules = url_filters.mine_rules(spark.createDataFrame(rows, "tokens array<string>, blocked boolean")).collect()
+    assert {tuple(r["antecedent"]): r["confidence"] for r in rules} == {(t,): 1.0 for t in long[:12]} | {("/x", "/y"): 1.0}
+
+
+def test_telling_combinations_judge_like_all(spark):
+    draw = random.Random(5)
+    drawn = ({t for t in "abcdefg" if draw.random() < 0.6} for _ in range(150))
+    rows = [(list(t | {"a"} if "b" in t else t), draw.random() < 0.6) for t in drawn]  # b implies a
+    labelled = spark.createDataFrame(rows, "tokens array<string>, blocked boolean")
+    every, few = ([(set(r["antecedent"]), r["confidence"]) for r in url_filters.mine_rules(labelled, 0.02, 0.7, most).collect()]
+                  for most in (7, 1))
+    assert 0 < len(few) < len(every)
+    for url in (set(c) for k in range(8) for c in itertools.combinations("abcdefg", k)):
+        best = [max((c for items, c in rules if items <= url), default=None) for rules in (every, few)]
+        assert best[0] == best[1]
