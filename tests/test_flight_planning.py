@@ -80,6 +80,26 @@ def test_times_to_change_planes(spark):
     assert rebooking.rebook(u.limit(0)).count() == 0
 
 
+def test_changes_by_day_equal_all_pairs(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(rebooking, "PERIOD_FLIGHTS", 1)
+    want = rebooked(batch.landed_flights(batch.raw_flights(spark, small_dir)).collect())
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in rebooking.rebook_cancelled_flights(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_flights_that_leave_soon_settle_a_trip(spark, monkeypatch):
+    monkeypatch.setattr(rebooking, "PERIOD_FLIGHTS", 1)
+    day = 24 * 60
+    offers = [(a, b, d * day + at, d * day + at + 60) for d in range(9) for a, b, at in (("A", "C", 600), ("C", "B", 690), ("D", "C", 60))]
+    offers += [("C", "E", 8 * day, 8 * day + 60)]
+    trips = [("A", "B", 600), ("A", "B", 601), ("A", "E", 5), ("A", "E", 7 * day), ("B", "A", 5), ("Z", "B", 8 * day)]
+    got = rebooking.soon_changed(spark.createDataFrame(offers, "origin string, dest string, departs long, arrives long"),
+                                 spark.createDataFrame(trips, "origin string, dest string, since long"), 30)
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in got.collect()} == {
+        trips[0]: (750, True), trips[1]: (day + 750, True), trips[2]: (None, False), trips[3]: (8 * day + 60, True),
+        trips[4]: (None, False), trips[5]: (None, True)}
+
+
 def peaks(intervals):
     """The number in the air at every take-off, landing and midnight."""
     moments = sorted({m for off, on in intervals for m in (off, on, off - off % 86400)})
