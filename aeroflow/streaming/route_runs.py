persistent_route_delays: keep the runs of a day in a built-in streaming aggregate

Symptom: persistent_route_delays took 6,687 task seconds per GB of deliveries, 4,933 of them CPU time of Python.
Evidence: The stateful Python function was called once for each route and day that a micro-batch touched. Most of these calls had one or two alerts. Their four stages took 34 to 46 task seconds each, 1 of them JVM CPU.
Fix: Alerts within the same six hours of a day always belong to one run, so a streaming aggregate now keeps their number, times and flights. join_runs joins the at most four parts of each changed day, many days in one call. A stream that was started before this change needs a new checkpoint folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2826 -> 1584 s, shuffle 1.58 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 181 -> 181 MB; at 6 GB of input CPU 5069 -> 3794 s, shuffle 8.87 -> 9.09 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 7.00 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2709 -> 1468 s, shuffle 1.57 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 181 -> 181 MB.

@@ -1,8 +1,10 @@
 """Routes where delay alerts keep coming, kept in streaming state.
 
 A *run* is a series of alerts on one route with less than six hours between
-neighbours.  The state holds the runs of each route and UTC day, so a busy
-route is spread over many small keys.  An alert that arrives late joins or
+neighbours.  The state is a streaming aggregate of each route and UTC day, so a
+busy route is spread over many small keys.  It sums up the alerts of every six
+hours of the day, which always belong to one run; the runs of a changed day are
+then joined from at most four such parts.  An alert that arrives late joins or
 extends the runs of its own day, and may make two of them one.  Runs that go on
 over midnight are joined when the result is read.
 
@@ -14,11 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from aeroflow.functions.parsing import strip_unicode
 from aeroflow.operators import alerts as A
@@ -29,8 +30,10 @@ from aeroflow.streaming.reports import exactly_once_stream
 
 #: Microseconds from one alert to the next at which a new run starts.
 GAP = 6 * 3600 * 1_000_000
+DAY = 24 * 3600 * 1_000_000
 DAY_KEY = ["origin", "dest", "day"]
 _RUNS = "started long, ended long, alerts long, flights array<string>"
+_RUN_SCHEMA = pa.schema({"started": pa.int64(), "ended": pa.int64(), "alerts": pa.int64(), "flights": pa.list_(pa.string())})
 
 Run = tuple[int, int, int, list[str]]
 
@@ -54,33 +57,49 @@ def route_alerts(records: DataFrame) -> DataFrame:
         return F.upper(strip_unicode(c)).alias(c)
 
     at = F.unix_micros("arrival_ts")
+    day = ((at - F.pmod(at, F.lit(DAY))) / DAY).cast("long")
     flight = F.to_json(F.struct("flightdate", "uniquecarrier", "flightnum"), {"ignoreNullFields": "false"})
     return (A.build_alerts(records, keep=("arrival_ts",)).filter(F.col("arrival_ts").isNotNull())
-            .select(route("origin"), route("dest"), F.floor(at / 86_400_000_000).alias("day"), at.alias("at"), flight.alias("flight")))
+            .select(route("origin"), route("dest"), day.alias("day"), at.alias("at"), flight.alias("flight")))
 
 
-def _update_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new alerts to the runs of one route and day, and return all its runs."""
-    new = [(at, at, 1, [flight]) for batch in batches for at, flight in zip(batch["at"].tolist(), batch["flight"].tolist())]
-    known = zip(*state.get) if state.exists else []
-    runs = join_runs([*((s, e, n, list(f)) for s, e, n, f in known), *new])
-    started, ended, alerts, flights = map(list, zip(*runs))
-    state.update((started, ended, alerts, flights))
-    yield pd.DataFrame({**dict(zip(DAY_KEY, ([k] * len(runs) for k in key))),
-                        "started": started, "ended": ended, "alerts": alerts, "flights": flights})
+def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of each route and day, from the ``parts`` of the day."""
+    for batch in batches:
+        rows = []
+        for day in batch.to_pylist():
+            runs = join_runs(tuple(part.values()) for part in day.pop("parts"))
+            rows += [day | dict(zip(_RUN_SCHEMA.names, run)) for run in runs]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([*[batch.schema.field(k) for k in DAY_KEY], *_RUN_SCHEMA]))
+
+
+def day_runs(alerts: DataFrame) -> DataFrame:
+    """The runs of each route and day among (streamed) ``alerts`` of :func:`route_alerts`.
+
+    The day is cut into parts as long as the gap that ends a run.  Alerts of
+    one part are less than that apart, so their number, first and last time and
+    flights are all that has to be kept of them.
+    """
+    def part(start: int) -> Column:
+        inside = F.pmod("at", F.lit(DAY)).between(start, start + GAP - 1)
+        at, flight = (F.when(inside, F.col(c)) for c in ("at", "flight"))
+        return F.struct(F.min(at).alias("started"), F.max(at).alias("ended"), F.count(at).alias("alerts"),
+                        F.collect_set(flight).alias("flights"))
+
+    parts = F.filter(F.array(*map(part, range(0, DAY, GAP))), lambda p: p["alerts"] > 0)
+    return (alerts.groupBy(*DAY_KEY).agg(parts.alias("parts"))
+            .mapInArrow(_join_parts, f"origin string, dest string, day long, {_RUNS}"))
 
 
 def run_route_runs(records: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
     """Keep the runs of streamed, judged ``records`` up to date under ``folder``."""
-    days = route_alerts(records).groupBy(*DAY_KEY).applyInPandasWithState(
-        _update_day, f"origin string, dest string, day long, {_RUNS}",
-        "started array<long>, ended array<long>, alerts array<long>, flights array<array<string>>", "append", "NoTimeout")
+    days = day_runs(route_alerts(records))
 
     def write(changed: DataFrame, epoch: int) -> None:
         (changed.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(f"{folder}/days"))
 
-    writer = days.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = days.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

@@ -42,11 +42,29 @@ def test_runs_do_not_depend_on_micro_batches_or_restarts(spark, mid_dir):
         (deliveries.filter(F.pmod(F.xxhash64("batch_id"), F.lit(2)) == part).repartition(3, "batch_id")
          .write.mode("append").parquet(landing))
         stream = monitor.read_event_stream(spark, landing, max_files_per_trigger=1)
-        route_runs.run_route_runs(reports.exactly_once_stream(stream), folder).awaitTermination()
+        query = route_runs.run_route_runs(reports.exactly_once_stream(stream), folder)
+        query.awaitTermination()
+        # Routes and days are kept by a built-in aggregate, not by a call of Python for each of them.
+        assert "stateStoreSave" in {s["operatorName"] for s in query.lastProgress["stateOperators"]}
     assert spark.read.parquet(f"{folder}/days").select("epoch").distinct().count() >= 4
     assert {tuple(r) for r in route_runs.persistent_runs(spark, folder).collect()} == expected
 
 
+def test_runs_of_a_day_equal_runs_of_single_alerts(spark):
+    """Made-up alerts at the edges of the day's parts, before 1970 too, with repeats and a route without names."""
+    hour = 3600 * 1_000_000
+    times = [0, 1, 6 * hour - 1, 6 * hour, 12 * hour - 1, 12 * hour, 18 * hour, 24 * hour - 1]
+    chosen = [[t for i, t in enumerate(times) if mask >> i & 1] for mask in range(1, 2 ** len(times))]
+    alerts = [("A" if n % 5 else None, None if n % 7 == 0 else "B", n - 100, at, f"f{at % 3}")
+              for n, some in enumerate(chosen) for at in ((n - 100) * 24 * hour + t for t in [*some, some[0]])]
+    want = {}
+    for *day, at, flight in alerts:
+        want.setdefault(tuple(day), []).append((at, at, 1, [flight]))
+    got = route_runs.day_runs(spark.createDataFrame(alerts, "origin string, dest string, day long, at long, flight string"))
+    assert (sorted(map(str, map(tuple, got.collect())))
+            == sorted(str((*day, *run)) for day, single in want.items() for run in route_runs.join_runs(single)))
+
+
 def test_a_late_alert_joins_two_runs():
     hour = 3600 * 1_000_000
     apart = route_runs.join_runs([(0, 0, 1, ["a"]), (10 * hour, 10 * hour, 1, ["b"])])
