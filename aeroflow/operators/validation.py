@@ -56,10 +56,12 @@ def parse_payloads(df: DataFrame) -> DataFrame:
     Of a repeated key in an object the last value counts.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The kind of any other value comes from its schema, which takes long to spell out for an object.
+    is_object = F.col("payload").isNotNull() & F.col("payload_text").startswith("{")
     return (df.withColumn("_wrapped", P.wrap_for_parse(F.col("payload_text")))
               .withColumn("payload", P.single_value(F.col("_wrapped")))
               .drop("_wrapped")
-              .withColumn("kind", P.json_kind(F.col("payload"))))
+              .withColumn("kind", F.when(is_object, F.lit("OBJECT")).otherwise(P.json_kind(F.col("payload")))))
 
 
 def extract_fields(df: DataFrame, fields: Sequence[str] = tuple(S.REQUIRED_EVENT_FIELDS)) -> DataFrame:

@@ -3,8 +3,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from aeroflow import schemas as S
+from aeroflow.functions import payloads as P
 from aeroflow.operators import alerts as A
 from aeroflow.operators import validation as V
 from aeroflow.plans import consumer as Q
@@ -172,3 +174,15 @@ def test_a_longer_stream_has_larger_micro_batches(spark, small_dir, tmp_path):
     (stream.writeStream.foreachBatch(lambda df, _: sizes.append(df.count())).option("checkpointLocation", str(tmp_path / "cp"))
      .trigger(availableNow=True).start().awaitTermination())
     assert len(sizes) <= 2 and sum(sizes) == Q.deliveries(spark, small_dir).count()
+
+
+def test_payloads_are_decoded_once_and_keep_their_kind(spark):
+    """Made-up payloads, some of them broken on purpose."""
+    payloads = [b'{"a": 1}', b' {"a": 1}', b'\n{}', b"{}", b"{", b'{"a": 1} {', b"[{}]", b'"{"', b"1.5", b"true", b"null", b"", b"{\xff}", None]
+    rows = spark.createDataFrame([(p and base64.b64encode(p).decode(),) for p in payloads], "data string")
+    events = V.decode_events(rows)
+    kinds = ["OBJECT"] * 4 + [None] * 2 + ["ARRAY", "STRING", "DECIMAL(2,1)", "BOOLEAN", "VOID"] + [None] * 3
+    assert [r.kind for r in events.collect()] == kinds
+    assert events.filter(~F.col("kind").eqNullSafe(P.json_kind(F.col("payload")))).count() == 0
+    plan = V.decode_base64_payloads(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("unbase64(") == 1
